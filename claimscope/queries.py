@@ -8,14 +8,20 @@ scheduling surface of the library; the operators they call take DataFrames and p
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from claimscope.operators import cleaning, growth, quality
+from claimscope.operators import cleaning, concentration, drivers, findings, growth, quality, submissions, transforms
 from claimscope.params import DEFAULT
+from claimscope.plans import catalog, jobs
+from claimscope.plans.metric_tables import metric_tables as build_metric_tables
+from claimscope.plans.metric_tables import row_counts
 from claimscope.plans.views import ADJUSTED, RAW, flagged_cells, payer_year_facts, pooled_facts
+from claimscope.sources.dimensions import dimension_usage
 from claimscope.sources.schemas import CLAIM_COLUMNS
-from claimscope.sources.tables import Tables, load_tables
+from claimscope.sources.sinks import output_root
+from claimscope.sources.tables import Tables, load_tables, read_table, table_path
 
 FACTS = ("claims", "enrollment")
 
@@ -250,4 +256,279 @@ def payer_provider_cagr(spark: SparkSession, data_dir: str) -> DataFrame:
     return growth.payer_provider_cagr(f.claims, f.enrollment)
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in {"DataFrame", "SparkSession", "F", "annotations"}]
+# --- drivers ------------------------------------------------------------------------------------
+
+def provider_category(spark: SparkSession, data_dir: str, view: str = ADJUSTED) -> DataFrame:
+    """Truncated PMPM of each provider's categories in the first two years, and its growth."""
+    f = pooled_facts(_tables(spark, data_dir), DEFAULT, view)
+    return drivers.provider_category(f.claims, f.enrollment)
+
+
+def price_volume(spark: SparkSession, data_dir: str, view: str = ADJUSTED) -> DataFrame:
+    """Utilization and price parts of each category's PMPM growth."""
+    f = pooled_facts(_tables(spark, data_dir), DEFAULT, view)
+    return drivers.price_volume(f.claims, f.enrollment)
+
+
+def growth_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per provider: categories above target and the category driving its increase."""
+    f = pooled_facts(_tables(spark, data_dir), DEFAULT, ADJUSTED)
+    return drivers.growth_profile(drivers.provider_category(f.claims, f.enrollment))
+
+
+def category_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categories ranked by PMPM growth between the first two years."""
+    f = pooled_facts(_tables(spark, data_dir), DEFAULT, ADJUSTED)
+    return drivers.category_drivers(growth.category_trends(f.claims, f.enrollment))
+
+
+def utilization_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categories ranked by claims per 1,000 member-months in the second year."""
+    f = pooled_facts(_tables(spark, data_dir), DEFAULT, ADJUSTED)
+    return drivers.utilization_ranking(growth.category_trends(f.claims, f.enrollment))
+
+
+def top_provider_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category growth of the four fastest-growing providers."""
+    t = _tables(spark, data_dir, "claims", "enrollment", "provider_org", "service_category")
+    f = pooled_facts(t, DEFAULT, ADJUSTED)
+    pg = growth.provider_growth(f.claims, f.enrollment, t.provider_org)
+    return drivers.top_provider_drivers(pg, drivers.provider_category(f.claims, f.enrollment), t.service_category)
+
+
+def growth_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Broad-based, concentrated or mixed growth of each above-target provider."""
+    t = _tables(spark, data_dir, "claims", "enrollment", "provider_org")
+    f = pooled_facts(t, DEFAULT, ADJUSTED)
+    pg = growth.provider_growth(f.claims, f.enrollment, t.provider_org)
+    return drivers.growth_pattern(pg, drivers.growth_profile(drivers.provider_category(f.claims, f.enrollment)))
+
+
+def driver_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price or utilization as the driver of the two fastest-growing categories."""
+    f = pooled_facts(_tables(spark, data_dir), DEFAULT, ADJUSTED)
+    ranked = drivers.category_drivers(growth.category_trends(f.claims, f.enrollment))
+    return drivers.driver_type(ranked, drivers.price_volume(f.claims, f.enrollment))
+
+
+# --- concentration ------------------------------------------------------------------------------
+
+def spend_concentration(spark: SparkSession, data_dir: str, view: str = RAW) -> DataFrame:
+    """Top-spender and high-cost-claim shares of spend per year and overall."""
+    f = pooled_facts(_tables(spark, data_dir), DEFAULT, view)
+    return concentration.spend_concentration(f.claims)
+
+
+def lorenz_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lorenz curve of claimant spend (unadjusted)."""
+    f = pooled_facts(_tables(spark, data_dir), DEFAULT, RAW)
+    return concentration.lorenz_curve(f.claims)
+
+
+def gini(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gini coefficient of claimant spend (unadjusted)."""
+    f = pooled_facts(_tables(spark, data_dir), DEFAULT, RAW)
+    return concentration.gini(f.claims)
+
+
+def lorenz_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Lorenz curve at the 95th member percentile and the top-spender shares (unadjusted)."""
+    f = pooled_facts(_tables(spark, data_dir), DEFAULT, RAW)
+    return concentration.lorenz_points(f.claims)
+
+
+def facility_case_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claimant and high-cost shares and raw versus capped PMPM per provider (unadjusted)."""
+    f = pooled_facts(_tables(spark, data_dir), DEFAULT, RAW)
+    return concentration.facility_case_mix(f.claims, f.enrollment)
+
+
+def facility_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Providers ranked by high-cost share with the over-concentration flag (unadjusted)."""
+    t = _tables(spark, data_dir, "claims", "enrollment", "provider_org")
+    f = pooled_facts(t, DEFAULT, RAW)
+    return concentration.facility_outliers(concentration.facility_case_mix(f.claims, f.enrollment), t.provider_org)
+
+
+# --- findings -----------------------------------------------------------------------------------
+
+def payer_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each payer's verdict against the target (adjusted view)."""
+    return findings.payer_verdicts(payer_growth(spark, data_dir, ADJUSTED))
+
+
+def provider_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Providers ranked by CAGR with the count above target (adjusted view)."""
+    return findings.provider_verdicts(provider_growth(spark, data_dir, ADJUSTED))
+
+
+def data_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-row inventory of members, member-months, claims, payers, providers and categories."""
+    t = _tables(spark, data_dir, "claims", "enrollment", "payer", "provider_org")
+    return findings.data_inventory(t, pooled_facts(t, DEFAULT, RAW).claims)
+
+
+def headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-row headline of PMPM, latest growth against target and pooled concentration (adjusted)."""
+    f = pooled_facts(_tables(spark, data_dir), DEFAULT, ADJUSTED)
+    return findings.headline_kpis(growth.program_summary(f.claims, f.enrollment),
+                                  concentration.spend_concentration(f.claims))
+
+
+# --- sources, SQL and jobs ----------------------------------------------------------------------
+
+def _out(spark: SparkSession, name: str) -> str:
+    return os.path.join(output_root(spark), "claimscope", name)
+
+
+def read_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw claims read in the declared schema (unreadable dates and amounts become null)."""
+    return read_table(spark, table_path(data_dir, "claims"), "claims")
+
+
+def dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four lookup tables in one long table, with how often the facts use each key."""
+    t = load_tables(spark, data_dir, ("claims", "enrollment", "payer", "provider_org", "service_category",
+                                      "condition_group"))
+    return dimension_usage(t)
+
+
+def write_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the six source tables to the output folder; return their row counts."""
+    t = load_tables(spark, data_dir, ("claims", "enrollment", "payer", "provider_org", "service_category",
+                                      "condition_group"))
+    return jobs.write_sources(spark, t, _out(spark, "sources"))
+
+
+def write_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write validation summary and issue detail; return their row counts."""
+    return jobs.write_validation(spark, _tables(spark, data_dir), _out(spark, "validation"))
+
+
+def write_metrics(spark: SparkSession, data_dir: str, view: str = RAW) -> DataFrame:
+    """Write the six metric tables of a view; return their row counts."""
+    t = _tables(spark, data_dir, "claims", "enrollment", "payer", "provider_org")
+    return jobs.write_metrics(spark, t, _out(spark, f"metrics_{view}"), DEFAULT, view)
+
+
+def metric_tables(spark: SparkSession, data_dir: str, view: str = RAW) -> DataFrame:
+    """Row counts of the six metric tables of a view, computed as one plan."""
+    t = _tables(spark, data_dir, "claims", "enrollment", "payer", "provider_org")
+    return row_counts(build_metric_tables(t, DEFAULT, view))
+
+
+def validation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run and write the data-quality checks; one row of status counts and table sizes."""
+    return jobs.validation_job(spark, _tables(spark, data_dir), _out(spark, "validation_job"))
+
+
+def metric_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compute both views, write them, and return 12 row counts."""
+    t = _tables(spark, data_dir, "claims", "enrollment", "payer", "provider_org")
+    return jobs.metric_tables_job(spark, t, _out(spark, "metric_tables_job"))
+
+
+def batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole claims job; one row per table written."""
+    t = _tables(spark, data_dir, "claims", "enrollment", "payer", "provider_org", "service_category")
+    return jobs.batch_job(spark, t, _out(spark, "batch_job"))
+
+
+def publish_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the five SQL tables (written, analytic claims partitioned by year)."""
+    t = _tables(spark, data_dir, "claims", "enrollment", "payer", "provider_org", "service_category")
+    return catalog.publish_tables(spark, t, DEFAULT, _out(spark, "published"))
+
+
+def _published(spark: SparkSession, data_dir: str) -> None:
+    t = _tables(spark, data_dir, "claims", "enrollment", "payer", "provider_org", "service_category")
+    catalog.publish_tables(spark, t, DEFAULT)
+
+
+def run_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A stored query run by name with its parameters: payer PMPM at the default threshold."""
+    _published(spark, data_dir)
+    return catalog.run_sql(spark, "pmpm_by_payer", catalog.default_args())
+
+
+def sql_member_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored SQL: member-months by payer and year."""
+    _published(spark, data_dir)
+    return catalog.run_sql(spark, "member_months")
+
+
+def sql_payer_pmpm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored SQL: payer-year spend and PMPMs with the truncation parameter."""
+    _published(spark, data_dir)
+    return catalog.run_sql(spark, "pmpm_by_payer", catalog.default_args())
+
+
+def sql_category_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored SQL: category-year spend, truncated PMPM and utilization."""
+    _published(spark, data_dir)
+    return catalog.run_sql(spark, "service_category_trends", catalog.default_args())
+
+
+def submission_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Declared versus delivered rows per submitted claims batch."""
+    t = _tables(spark, data_dir, "claims", "claim_batch")
+    return submissions.submission_reconciliation(t.claims, t.claim_batch)
+
+
+# --- transforms ---------------------------------------------------------------------------------
+
+TRANSFORMED = [c for c in CLAIM_COLUMNS if c != "condition_group"]
+
+
+def expand_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coverage spans (with an optional gap month) expanded to member-months."""
+    e = _tables(spark, data_dir, "enrollment").enrollment
+    return transforms.expand_coverage(transforms.coverage_spans(e))
+
+
+def enrich_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enrollment rows with line of business, region, base PMPM and trend rates."""
+    t = _tables(spark, data_dir, "enrollment", "payer", "provider_org")
+    return transforms.enrich_members(t.enrollment, t.payer, t.provider_org)
+
+
+def expected_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected claims and dollars per payer, provider, year and category."""
+    t = _tables(spark, data_dir, "enrollment", "payer", "provider_org", "service_category")
+    return transforms.expected_cost(t.enrollment, t.payer, t.provider_org, t.service_category)
+
+
+def split_cost_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claims with cost share and paid recomputed from the line-of-business rates."""
+    return transforms.split_cost_share(_tables(spark, data_dir, "claims").claims).select(TRANSFORMED)
+
+
+def sample_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A repeatable 2% cohort of members with one enrolled month each."""
+    return transforms.sample_cohort(_tables(spark, data_dir, "enrollment").enrollment)
+
+
+def reattribute_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claims after moving 45% of high-cost members to ORG0042 (enrollment moves alike)."""
+    t = _tables(spark, data_dir, "claims", "enrollment", "provider_org")
+    claims, _ = transforms.reattribute_members(t.claims, t.enrollment, t.provider_org)
+    return claims.select(TRANSFORMED)
+
+
+def inject_field_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claims with field defects planted at the configured rates."""
+    return transforms.inject_field_faults(_tables(spark, data_dir, "claims").claims).select(TRANSFORMED)
+
+
+def inject_row_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claims with orphan copies and exact duplicates appended."""
+    t = _tables(spark, data_dir)
+    return transforms.inject_row_faults(t.claims, t.enrollment).select(TRANSFORMED)
+
+
+def thin_submission(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claims with 55% of PAY007's 2023 rows kept."""
+    return transforms.thin_submission(_tables(spark, data_dir, "claims").claims).select(TRANSFORMED)
+
+
+__all__ = [n for n, v in list(globals().items()) if callable(v) and getattr(v, "__module__", "") == __name__ and not n.startswith("_")]
