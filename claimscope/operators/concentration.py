@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimscope.functions.exprs import SUM_MONEY, capped, decimal_sum, ratio
+from claimscope.functions.frames import with_totals
 from claimscope.operators.ranking import rank_weighted_sum, smallest_sum, tie_groups
 from claimscope.params import DEFAULT, Params
 
@@ -166,7 +167,7 @@ def facility_case_mix(claims: DataFrame, enrollment: DataFrame, params: Params =
         F.count(F.lit(1)).alias("mm")
     )
     zero = F.lit(Decimal(0))
-    p = panel.crossJoin(F.broadcast(overall)).join(spend, "provider_org_id", "left").join(mm, "provider_org_id", "left")
+    p = with_totals(panel, overall).join(spend, "provider_org_id", "left").join(mm, "provider_org_id", "left")
     p = (
         p.withColumn("panel_share", ratio("members", "all_members"))
         .withColumn("high_cost_share", ratio("high_cost_members", "all_high"))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimscope.functions.exprs import capped, growth, ratio
+from claimscope.functions.frames import with_totals
 from claimscope.operators.cleaning import UNCLASSIFIED
 from claimscope.params import DEFAULT, Params
 
@@ -52,7 +53,7 @@ def price_volume(claims: DataFrame, enrollment: DataFrame, params: Params = DEFA
         F.sum(F.when(F.col("year") == y1, trunc)).alias("t1"),
     ).where((F.col("n0") > 0) & (F.col("n1") > 0))
     mm = enrollment.agg(F.count_if(F.col("year") == y0).alias("mm0"), F.count_if(F.col("year") == y1).alias("mm1"))
-    p = c.crossJoin(F.broadcast(mm))
+    p = with_totals(c, mm)
     p = p.select(
         "service_category",
         growth(ratio("n1", "mm1"), ratio("n0", "mm0")).alias("util_growth"),
@@ -129,7 +130,8 @@ def top_provider_drivers(
     """For the ``top_providers`` fastest-growing providers, each lookup category's growth.
 
     ``value`` is ``growth`` (percent) or ``change`` (PMPM dollars). The grid is the top-N list
-    (at most N rows after an ordered limit) times the category lookup, left-joined to the pairs.
+    (at most N rows after an ordered limit, gathered into one row) spread over the category
+    lookup, left-joined to the pairs.
     """
     ranked = provider_cagr(provider_growth).where(F.col("cagr_truncated").isNotNull())
     top = ranked.orderBy(F.col("cagr_truncated").desc(), F.col("provider_org_id")).limit(params.top_providers)
@@ -137,7 +139,10 @@ def top_provider_drivers(
         "provider_rank",
         F.row_number().over(Window.orderBy(F.col("cagr_truncated").desc(), F.col("provider_org_id"))).cast("int"),
     )
-    grid = top.select("provider_org_id", "provider_rank").crossJoin(service_category.select("service_category"))
+    leaders = top.agg(F.collect_list(F.struct("provider_org_id", "provider_rank")).alias("_top"))
+    grid = with_totals(service_category.select("service_category"), leaders).select(
+        F.inline("_top"), "service_category"
+    )
     if value == "growth":
         v = F.col("growth") * 100.0
     else:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimscope.functions.frames import merge_rows, with_totals
 from claimscope.operators.drivers import provider_cagr
 from claimscope.sources.tables import Tables
 
@@ -36,7 +37,7 @@ def provider_verdicts(provider_growth: DataFrame) -> DataFrame:
     p = provider_cagr(provider_growth)
     rank = F.row_number().over(Window.orderBy(F.col("cagr_truncated").desc_nulls_last(), F.col("provider_org_id")))
     counts = p.agg(F.count_if("cagr_exceeds_target").alias("n_above"), F.count(F.lit(1)).alias("n_total"))
-    return p.withColumn("rank", rank.cast("int")).crossJoin(F.broadcast(counts)).select(
+    return with_totals(p.withColumn("rank", rank.cast("int")), counts).select(
         "provider_org_id", "provider_org_name", "cagr_truncated", "cagr_exceeds_target", "rank",
         F.col("n_above").cast("bigint"), F.col("n_total").cast("bigint"),
     )
@@ -51,7 +52,7 @@ def data_inventory(tables: Tables, analytic: DataFrame) -> DataFrame:
     p = tables.payer.agg(F.count_distinct("payer_id").alias("n_payers"))
     o = tables.provider_org.agg(F.count_distinct("provider_org_id").alias("n_providers"))
     k = analytic.agg(F.count_distinct("service_category").alias("n_categories"))
-    out = e.crossJoin(c).crossJoin(p).crossJoin(o).crossJoin(k)
+    out = merge_rows(e, c, p, o, k)
     return out.select(*[F.col(n).cast("bigint") for n in
                         ("n_members", "n_member_months", "n_claims", "n_payers", "n_providers", "n_categories")])
 
@@ -68,7 +69,7 @@ def headline_kpis(summary: DataFrame, concentration: DataFrame) -> DataFrame:
     pooled = concentration.where(F.col("period") == "All").select(
         "top_1pct_spend_share", "top_5pct_spend_share", "top_10pct_spend_share"
     )
-    return s.join(pooled, how="left").select(
+    return merge_rows(s, pooled).select(
         F.col("first_year").cast("int"), "first_pmpm", F.col("last_year").cast("int"), "last_pmpm",
         F.col("latest_year").cast("int"),
         F.col("latest.yoy_growth").alias("latest_yoy"), F.col("latest.vs_target").alias("latest_vs_target"),

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimscope.functions.exprs import month_label, month_ordinal, ratio
+from claimscope.functions.frames import merge_rows
 from claimscope.operators.cleaning import enrolled_members
 from claimscope.params import DEFAULT, Params
 from claimscope.sources.tables import Tables
@@ -359,11 +360,11 @@ def check_counts(tables: Tables, params: Params = DEFAULT) -> DataFrame:
         enrolled_members(enrollment).withColumn("known", F.lit(True)), "member_id", "left"
     )
     parts = [
-        _one("DQ001", dq_duplicates(claims).agg(F.sum(F.col("occurrences") - 1).alias("issue_count")).crossJoin(raw)),
+        _one("DQ001", merge_rows(dq_duplicates(claims).agg(F.sum(F.col("occurrences") - 1).alias("issue_count")), raw)),
         _one("DQ008", known.agg(F.count_if(F.col("known").isNull()).alias("issue_count"), F.count(F.lit(1)).alias("denominator"))),
-        _one("DQ009", dq_uncovered(claims, enrollment).agg(F.count(F.lit(1)).alias("issue_count")).crossJoin(raw)),
-        _one("DQ010", dq_coverage_gaps(enrollment).agg(F.count(F.lit(1)).alias("issue_count")).crossJoin(
-            enrollment.agg(F.count_distinct("member_id").alias("denominator")))),
+        _one("DQ009", merge_rows(dq_uncovered(claims, enrollment).agg(F.count(F.lit(1)).alias("issue_count")), raw)),
+        _one("DQ010", merge_rows(dq_coverage_gaps(enrollment).agg(F.count(F.lit(1)).alias("issue_count")),
+                                enrollment.agg(F.count_distinct("member_id").alias("denominator")))),
         _one("DQ012", thin_cells(claims, enrollment, params).agg(
             F.count_if("flagged").alias("issue_count"), F.count(F.lit(1)).alias("denominator"))),
         _one("DQ013", volume_swings(claims, enrollment, params).agg(
@@ -513,7 +514,7 @@ def quality_scorecard(summary: DataFrame, claims: DataFrame) -> DataFrame:
         .alias("claim_resolved"),
     )
     n = claims.agg(F.count(F.lit(1)).alias("n_claims"))
-    return agg.crossJoin(n).select(
+    return merge_rows(agg, n).select(
         F.col("checks_failed").cast("bigint"), F.col("checks_review").cast("bigint"),
         F.col("checks_passed").cast("bigint"), "total_issues", "critical_issues",
         (F.lit(1.0) - ratio("critical_issues", "n_claims")).alias("clean_share"),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from claimscope.functions.exprs import month_ordinal, ordinal_label, seeded_unit
+from claimscope.functions.frames import merge_rows, with_totals
 from claimscope.operators.ranking import ranked_rows
 from claimscope.params import DEFAULT, Params
 from claimscope.sources.schemas import MONEY
@@ -103,15 +104,15 @@ def expected_cost(
     )
     sc = service_category.select("service_category", "share", "mean_allowed", "extra_trend")
     norm = sc.agg(F.sum("share").alias("share_total"))
-    sc = sc.crossJoin(F.broadcast(norm)).withColumn("s", F.col("share") / F.col("share_total"))
+    sc = with_totals(sc, norm).withColumn("s", F.col("share") / F.col("share_total"))
     weights = sc.agg(
         F.sum(F.col("s") * F.col("mean_allowed")).alias("sm"),
         F.sum(F.col("s") * F.col("mean_allowed") * F.col("extra_trend")).alias("sme"),
     )
-    cats = sc.crossJoin(F.broadcast(weights)).select(
+    cats = with_totals(sc, weights).select(
         "service_category", "s", "mean_allowed", "extra_trend", "sm", (F.col("sme") / F.col("sm")).alias("e_bar")
     ).agg(F.collect_list(F.struct("service_category", "s", "mean_allowed", "extra_trend", "sm", "e_bar")).alias("c"))
-    grid = cells.crossJoin(F.broadcast(cats)).select("*", F.explode("c").alias("k")).drop("c")
+    grid = with_totals(cells, cats).select("*", F.explode("c").alias("k")).drop("c")
     g = F.col("annual_trend") + F.col("org_trend_adj")
     i = (F.col("year") - F.lit(params.first_year)).cast("double")
     step = F.pow(F.lit(1.0) + g / 2, i)
@@ -155,7 +156,7 @@ def pick_members(members: DataFrame, how_many: Column, seed: int, salt: str) ->
     m = members.select("member_id").distinct().withColumn("u", seeded_unit("member_id", seed, salt))
     ranked = ranked_rows(m.withColumn("_p", F.lit(0)), ["_p"], "u", "member_id")
     k = members.select("member_id").distinct().agg(how_many.alias("k"))
-    return ranked.crossJoin(F.broadcast(k)).where(F.col("rank") <= F.col("k")).select("member_id")
+    return with_totals(ranked, k).where(F.col("rank") <= F.col("k")).select("member_id")
 
 
 def sample_cohort(enrollment: DataFrame, fraction: float = 0.02, seed: int = 7) -> DataFrame:
@@ -181,7 +182,8 @@ def reattribute_members(
     region = provider_org.where(F.col("provider_org_id") == target).select(F.col("region").alias("_to_region"))
     cohort = high_cost_members(claims, params)
     moved = pick_members(cohort, F.floor(F.count(F.lit(1)) * F.lit(share)), seed, "reattribute")
-    moved = moved.crossJoin(F.broadcast(region.limit(1))).withColumn("_moved", F.lit(True))
+    target_region = region.agg(F.min("_to_region").alias("_to_region"))
+    moved = with_totals(moved, target_region).where(F.col("_to_region").isNotNull()).withColumn("_moved", F.lit(True))
 
     def apply(df: DataFrame) -> DataFrame:
         j = df.join(moved, "member_id", "left")
@@ -229,13 +231,12 @@ def inject_row_faults(
     picked claim id (its first copy), so orphans never duplicate each other.
     """
     r = {**ROW_FAULT_RATES, **(rates or {})}
-    top = claims.agg(F.max("claim_id").alias("_max_claim")).crossJoin(
-        enrollment.agg(F.max("member_id").alias("_max_member"))
-    )
+    top = merge_rows(claims.agg(F.max("claim_id").alias("_max_claim")),
+                     enrollment.agg(F.max("member_id").alias("_max_member")))
     picked = claims.where(seeded_unit("claim_id", seed, "orphans") < F.lit(r["orphans"]))
     first = picked.groupBy("claim_id").agg(F.min(F.struct(*[c for c in claims.columns if c != "claim_id"])).alias("f"))
     first = first.select("claim_id", "f.*").select(claims.columns)
-    orphans = first.crossJoin(F.broadcast(top)).withColumn(
+    orphans = with_totals(first, top).withColumn(
         "member_id", F.concat(F.coalesce("_max_member", F.lit("")), F.lit("~"), F.col("member_id"))
     ).withColumn("claim_id", F.concat(F.col("_max_claim"), F.lit("~"), F.col("claim_id"))).select(claims.columns)
     dupes = claims.where(seeded_unit("claim_id", seed, "duplicates") < F.lit(r["duplicates"]))

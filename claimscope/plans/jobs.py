@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimscope.functions.frames import merge_rows
 from claimscope.operators import quality
 from claimscope.params import DEFAULT, Params
 from claimscope.plans.catalog import published_claims
@@ -62,7 +63,7 @@ def validation_job(spark: SparkSession, tables: Tables, folder: str, params: Par
     )
     c = tables.claims.agg(F.count(F.lit(1)).alias("raw_claims"))
     e = tables.enrollment.agg(F.count(F.lit(1)).alias("member_months"))
-    return s.crossJoin(c).crossJoin(e)
+    return merge_rows(s, c, e)
 
 
 def metric_tables_job(spark: SparkSession, tables: Tables, folder: str, params: Params = DEFAULT) -> DataFrame:
