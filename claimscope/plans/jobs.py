@@ -18,9 +18,9 @@ from claimscope.operators import quality
 from claimscope.params import DEFAULT, Params
 from claimscope.plans.catalog import published_claims
 from claimscope.plans.metric_tables import OUTPUT_NAMES, metric_tables
-from claimscope.plans.views import ADJUSTED, RAW, Facts
+from claimscope.plans.views import ADJUSTED, RAW, Facts, ViewBases, flagged_cells, normalize_view, view_bases
 from claimscope.sources.schemas import CLAIM_COLUMNS
-from claimscope.sources.sinks import read_output, write_outputs, write_table
+from claimscope.sources.sinks import read_output, stage, write_outputs, write_table
 from claimscope.sources.tables import Tables
 
 VALIDATION_OUTPUTS = ("validation_summary", "data_quality_issues")
@@ -43,12 +43,31 @@ def write_validation(spark: SparkSession, tables: Tables, folder: str, params: P
     return write_outputs(spark, frames, folder)
 
 
+def stored_bases(spark: SparkSession, tables: Tables, folder: str, params: Params = DEFAULT, view: str = RAW) -> ViewBases:
+    """The bases of one view with their claims (and flags) computed once and stored under ``folder``.
+
+    The six tables then read the cleaned claims from files: the dedupe shuffle and the
+    enrollment joins run once per base, not once per table.
+    """
+    view = normalize_view(view)
+    cells = None
+    if view == ADJUSTED:
+        cells = stage(spark, flagged_cells(tables, params), folder, "flagged_payer_years")
+    bases = view_bases(tables, params, view, cells)
+    pooled = Facts(stage(spark, bases.pooled.claims, folder, f"analytic_claims_{view}"), bases.pooled.enrollment)
+    if view == RAW:
+        return ViewBases(pooled, pooled, None)
+    payer = Facts(stage(spark, bases.payer.claims, folder, "payer_year_claims"), bases.payer.enrollment)
+    return ViewBases(pooled, payer, cells)
+
+
 def write_metrics(
     spark: SparkSession, tables: Tables, folder: str, params: Params = DEFAULT, view: str = RAW,
-    pooled: Facts | None = None,
+    bases: ViewBases | None = None,
 ) -> DataFrame:
     """Write the six metric tables of one view under their output names."""
-    frames = metric_tables(tables, params, view, pooled=pooled)
+    bases = bases or stored_bases(spark, tables, folder, params, view)
+    frames = metric_tables(tables, params, view, bases)
     return write_outputs(spark, {OUTPUT_NAMES[k]: v for k, v in frames.items()}, folder)
 
 
@@ -89,5 +108,6 @@ def batch_job(spark: SparkSession, tables: Tables, folder: str, params: Params =
     stored = read_output(spark, claims_path)
     published = stored.select(*CLAIM_COLUMNS, F.col("year").cast("int"))
     claims_count = spark.createDataFrame([("analytic_claims", stored.count())], "output_name string, row_count bigint")
-    metrics = write_metrics(spark, tables, folder, params, RAW, pooled=Facts(published, tables.enrollment))
+    facts = Facts(published, tables.enrollment)
+    metrics = write_metrics(spark, tables, folder, params, RAW, ViewBases(facts, facts, None))
     return validation.unionByName(claims_count).unionByName(metrics)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from claimscope.operators import concentration, growth
 from claimscope.params import DEFAULT, Params
-from claimscope.plans.views import ADJUSTED, RAW, Facts, flagged_cells, normalize_view, payer_year_facts, pooled_facts
+from claimscope.plans.views import RAW, ViewBases, normalize_view, view_bases
 from claimscope.sources.tables import Tables
 
 # Query name of each metric table and the name it is written under.
@@ -27,21 +27,13 @@ OUTPUT_NAMES = {
 
 
 def metric_tables(
-    tables: Tables, params: Params = DEFAULT, view: str = RAW,
-    pooled: Facts | None = None, payer_facts: Facts | None = None,
+    tables: Tables, params: Params = DEFAULT, view: str = RAW, bases: ViewBases | None = None,
 ) -> dict[str, DataFrame]:
-    """The six metric tables, keyed by query name. Bases may be passed in already persisted."""
-    view = normalize_view(view)
-    cells = flagged_cells(tables, params) if view == ADJUSTED else None
-    pooled = pooled or pooled_facts(tables, params, view, cells)
-    if view == RAW:
-        payer_facts = payer_facts or pooled
-        incomplete = None
-    else:
-        payer_facts = payer_facts or payer_year_facts(tables, params, view, cells)
-        incomplete = cells
+    """The six metric tables, keyed by query name. ``bases`` may be passed in already stored."""
+    bases = bases or view_bases(tables, params, normalize_view(view))
+    pooled, payer = bases.pooled, bases.payer
     return {
-        "payer_growth": growth.payer_growth(payer_facts.claims, payer_facts.enrollment, tables.payer, params, incomplete),
+        "payer_growth": growth.payer_growth(payer.claims, payer.enrollment, tables.payer, params, bases.cells),
         "provider_growth": growth.provider_growth(pooled.claims, pooled.enrollment, tables.provider_org, params),
         "lob_growth": growth.lob_growth(pooled.claims, pooled.enrollment, params),
         "category_trends": growth.category_trends(pooled.claims, pooled.enrollment, params),

@@ -54,6 +54,26 @@ def pooled_facts(tables: Tables, params: Params = DEFAULT, view: str = RAW, cell
     return Facts(analytic_claims(c, e, params), e)
 
 
+@dataclass(frozen=True)
+class ViewBases:
+    """Everything the six metric tables of one view read: pooled facts, payer-trend facts and,
+    in the adjusted view, the flagged payer-years."""
+
+    pooled: Facts
+    payer: Facts
+    cells: DataFrame | None
+
+
+def view_bases(tables: Tables, params: Params = DEFAULT, view: str = RAW, cells: DataFrame | None = None) -> ViewBases:
+    """The bases of one view; in the unadjusted view pooled and payer facts are the same."""
+    if normalize_view(view) == RAW:
+        f = pooled_facts(tables, params, RAW)
+        return ViewBases(f, f, None)
+    cells = flagged_cells(tables, params) if cells is None else cells
+    return ViewBases(pooled_facts(tables, params, ADJUSTED, cells), payer_year_facts(tables, params, ADJUSTED, cells),
+                     cells)
+
+
 def payer_year_facts(tables: Tables, params: Params = DEFAULT, view: str = RAW, cells: DataFrame | None = None) -> Facts:
     """Facts for payer-level trend: in the adjusted view only flagged payer-years are removed."""
     if normalize_view(view) == RAW:

@@ -59,6 +59,18 @@ def read_output(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFra
     return r.load(path)
 
 
+def stage(spark: SparkSession, df: DataFrame, folder: str, name: str,
+          partition_by: list[str] | None = None) -> DataFrame:
+    """Compute ``df`` once into ``folder/_staging/<name>`` and return a frame over the stored rows.
+
+    Several outputs built on one base then read the base from files instead of each re-running
+    its plan, and a lost executor recomputes from those files rather than from the raw inputs.
+    """
+    path = os.path.join(folder, "_staging", name)
+    write_table(df, path, partition_by=partition_by)
+    return read_output(spark, path).select(df.columns)
+
+
 def write_outputs(
     spark: SparkSession, frames: dict[str, DataFrame], folder: str, name_column: str = "output_name",
     partition_by: dict[str, list[str]] | None = None,
