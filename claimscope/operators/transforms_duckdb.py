@@ -35,3 +35,43 @@ expanded AS (
 SELECT member_id, printf('%04d-%02d', m // 12, m % 12 + 1) AS enrollment_month, CAST(m // 12 AS INTEGER) AS year
 FROM expanded
 """
+
+EXPECTED_COST = """
+WITH cells AS (
+    SELECT payer_id, provider_org_id, year, count(*) AS member_months FROM enrollment
+    WHERE payer_id IS NOT NULL AND provider_org_id IS NOT NULL AND year IS NOT NULL
+    GROUP BY payer_id, provider_org_id, year
+),
+cats AS (
+    SELECT service_category, share / sum(share) OVER () AS s, mean_allowed AS m, extra_trend AS e
+    FROM service_category
+),
+w AS (SELECT sum(s * m) AS sm, sum(s * m * e) / sum(s * m) AS e_bar FROM cats),
+grid AS (
+    SELECT c.payer_id, c.provider_org_id, c.year, k.service_category, c.member_months,
+           k.s * p.base_pmpm / w.sm * pow(1 + (p.annual_trend + o.org_trend_adj) / 2, c.year - 2021) AS claims_per_mm,
+           k.m * pow(1 + (p.annual_trend + o.org_trend_adj) / 2, c.year - 2021)
+               * pow(1 + k.e - w.e_bar, c.year - 2021) AS price
+    FROM cells c JOIN payer p USING (payer_id) JOIN provider_org o USING (provider_org_id), cats k, w
+)
+SELECT payer_id, provider_org_id, year, service_category, member_months, claims_per_mm, price,
+       claims_per_mm * member_months AS expected_claims, claims_per_mm * member_months * price AS expected_allowed
+FROM grid
+"""
+
+SPLIT_COST_SHARE = """
+WITH r AS (
+    SELECT *, CASE line_of_business WHEN 'Commercial' THEN 0.18 WHEN 'Medicaid' THEN 0.01
+                                    WHEN 'Medicare Advantage' THEN 0.08 END AS rate
+    FROM claims
+),
+s AS (SELECT *, round_even(allowed_amount * rate, 2) AS share FROM r)
+SELECT claim_id, member_id, payer_id, provider_org_id, line_of_business, region, service_date, service_category,
+       allowed_amount,
+       CAST(CASE WHEN allowed_amount IS NULL OR rate IS NULL THEN NULL
+                 WHEN claim_status = 'Denied' THEN 0 ELSE allowed_amount - share END AS DECIMAL(18,2)) AS paid_amount,
+       CAST(CASE WHEN allowed_amount IS NULL OR rate IS NULL THEN NULL
+                 WHEN claim_status = 'Denied' THEN allowed_amount ELSE share END AS DECIMAL(18,2)) AS member_cost_share,
+       claim_status, received_date, batch_id
+FROM s
+"""
