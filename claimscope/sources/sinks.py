@@ -10,10 +10,13 @@ from __future__ import annotations
 
 import os
 import tempfile
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_KEY = "claimscope.output.dir"
+# How many independent output writes are submitted to Spark at once.
+PARALLEL_WRITES = 4
 
 
 def output_root(spark: SparkSession) -> str:
@@ -77,11 +80,17 @@ def write_outputs(
 ) -> DataFrame:
     """Write each frame to ``folder/<name>``; return ``(name, row_count)`` of what was written.
 
-    Counts come from reading each committed output back, so they describe the stored rows.
+    The outputs are independent, so their write jobs are submitted together from a few threads
+    and Spark's scheduler runs their tasks side by side; small outputs no longer wait for each
+    other. Counts come from reading each committed output back, so they describe the stored rows.
     """
-    counts = []
-    for name, df in frames.items():
+
+    def write_one(item: tuple[str, DataFrame]) -> tuple[str, int]:
+        name, df = item
         path = os.path.join(folder, name)
         write_table(df, path, partition_by=(partition_by or {}).get(name))
-        counts.append((name, read_output(spark, path).count()))
+        return name, read_output(spark, path).count()
+
+    with ThreadPoolExecutor(max_workers=max(1, min(len(frames), PARALLEL_WRITES))) as pool:
+        counts = list(pool.map(write_one, frames.items()))
     return spark.createDataFrame(counts, f"{name_column} string, row_count bigint")
