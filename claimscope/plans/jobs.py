@@ -9,6 +9,7 @@ cleaning plan runs once and a lost executor recomputes from files, not from the
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,11 +88,15 @@ def validation_job(spark: SparkSession, tables: Tables, folder: str, params: Par
 
 def metric_tables_job(spark: SparkSession, tables: Tables, folder: str, params: Params = DEFAULT) -> DataFrame:
     """Compute both views; write the unadjusted six to ``folder`` and the adjusted six to
-    ``folder/adjusted`` for the findings. Returns ``(view, output_name, row_count)``."""
-    raw = write_metrics(spark, tables, folder, params, RAW).withColumn("view", F.lit("raw"))
-    adjusted = write_metrics(spark, tables, os.path.join(folder, ADJUSTED), params, ADJUSTED).withColumn(
-        "view", F.lit(ADJUSTED)
-    )
+    ``folder/adjusted`` for the findings. Returns ``(view, output_name, row_count)``.
+
+    The two views share nothing but the raw inputs, so they are built side by side.
+    """
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        raw_job = pool.submit(write_metrics, spark, tables, folder, params, RAW)
+        adjusted_job = pool.submit(write_metrics, spark, tables, os.path.join(folder, ADJUSTED), params, ADJUSTED)
+        raw = raw_job.result().withColumn("view", F.lit("raw"))
+        adjusted = adjusted_job.result().withColumn("view", F.lit(ADJUSTED))
     return raw.unionByName(adjusted).select("view", "output_name", "row_count")
 
 
@@ -101,10 +106,15 @@ def batch_job(spark: SparkSession, tables: Tables, folder: str, params: Params =
     1. the 13 checks on the raw tables -> ``validation_summary``, ``data_quality_issues``;
     2. analytic claims, published partitioned by year -> ``analytic_claims``;
     3. the six unadjusted metric tables, computed from the published claims.
+
+    Steps 1 and 2 only read the raw tables, so they run side by side.
     """
-    validation = write_validation(spark, tables, folder, params)
     claims_path = os.path.join(folder, "analytic_claims")
-    write_table(published_claims(tables, params), claims_path, partition_by=["year"])
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        checks = pool.submit(write_validation, spark, tables, folder, params)
+        publish_job = pool.submit(write_table, published_claims(tables, params), claims_path, "parquet", ["year"])
+        validation = checks.result()
+        publish_job.result()
     stored = read_output(spark, claims_path)
     published = stored.select(*CLAIM_COLUMNS, F.col("year").cast("int"))
     claims_count = spark.createDataFrame([("analytic_claims", stored.count())], "output_name string, row_count bigint")
