@@ -28,7 +28,7 @@ def output_root(spark: SparkSession) -> str:
     configured = spark.conf.get(OUTPUT_DIR_KEY, None)
     if configured:
         return configured
-    checkpoint = spark.sparkContext.getCheckpointDir()
+    checkpoint = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if checkpoint:
         return checkpoint
     if spark.sparkContext.master.startswith("local"):

@@ -1,0 +1,56 @@
+"""Spreading under-split inputs after the scan, and writing several outputs at once."""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import functions as F
+
+from claimscope.operators import cleaning, quality
+from claimscope.sources import tables as tables_module
+from claimscope.sources.sinks import read_output, write_outputs
+from claimscope.sources.tables import read_table, table_path
+
+
+def _plan(df, capsys) -> str:
+    capsys.readouterr()
+    df.explain()
+    return capsys.readouterr().out
+
+
+def _multiset(df):
+    return sorted((tuple(r) for r in df.collect()), key=repr)
+
+
+def test_small_input_is_read_as_it_is(spark, tiny, capsys):
+    claims = read_table(spark, table_path(tiny, "claims"), "claims")
+    assert "REPARTITION_BY_COL" not in _plan(claims, capsys)
+
+
+def test_under_split_input_is_spread_by_its_key(spark, tiny, capsys, monkeypatch):
+    monkeypatch.setattr(tables_module, "SPREAD_MIN_BYTES", 0)
+    spread = read_table(spark, table_path(tiny, "claims"), "claims")
+    plan = _plan(spread, capsys)
+    assert "hashpartitioning(claim_id" in plan and "REPARTITION_BY_COL" in plan
+    monkeypatch.setattr(tables_module, "SPREAD_MIN_BYTES", 1 << 62)
+    as_read = read_table(spark, table_path(tiny, "claims"), "claims")
+    assert _multiset(spread) == _multiset(as_read)
+    # the dedupe groups on the spread key, so it adds no shuffle of its own
+    assert _plan(cleaning.dedupe_claims(spread), capsys).count("Exchange") == 1
+    assert _multiset(cleaning.dedupe_claims(spread)) == _multiset(cleaning.dedupe_claims(as_read))
+
+
+def test_spread_keeps_pruning_and_pushdown(spark, tiny, capsys, monkeypatch):
+    monkeypatch.setattr(tables_module, "SPREAD_MIN_BYTES", 0)
+    claims = read_table(spark, table_path(tiny, "claims"), "claims")
+    plan = _plan(quality.dq_no_payer(claims), capsys)
+    assert "IsNull(payer_id)" in plan
+    assert "ReadSchema: struct<claim_id:string,payer_id:string>" in plan
+
+
+def test_outputs_written_together_are_all_committed(spark, tmp_path):
+    frames = {f"out_{n}": spark.range(n).withColumn("half", F.col("id") / 2) for n in (0, 1, 5, 17, 40, 3)}
+    counts = {r.output_name: r.row_count for r in write_outputs(spark, frames, str(tmp_path)).collect()}
+    assert counts == {name: df.count() for name, df in frames.items()}
+    for name in frames:
+        assert read_output(spark, os.path.join(str(tmp_path), name)).count() == counts[name]
