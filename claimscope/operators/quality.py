@@ -233,20 +233,37 @@ def dq_orphans(claims: DataFrame, enrollment: DataFrame) -> DataFrame:
     return claims.join(enrolled_members(enrollment), "member_id", "left_anti").select("claim_id", "member_id")
 
 
-def member_months(enrollment: DataFrame) -> DataFrame:
-    """Distinct ``(member_id, enrollment_month)`` pairs: where each member was covered."""
-    return enrollment.select("member_id", "enrollment_month").where(F.col("member_id").isNotNull()).distinct()
+# An enrollment month label that names a calendar month exactly as a service month is written.
+CANONICAL_MONTH = r"^[0-9]{4}-(0[1-9]|1[0-2])$"
+
+
+def covered_months(enrollment: DataFrame) -> DataFrame:
+    """Per enrolled member, the set of month numbers (``year * 12 + month - 1``) they were covered.
+
+    Every member with an enrollment row appears, also one whose month labels are all unreadable
+    (with an empty set). A set holds at most one entry per calendar month, so it stays small
+    however many rows or copies a member has, and it is built map-side before the shuffle.
+    """
+    label = F.col("enrollment_month")
+    month = F.when(label.rlike(CANONICAL_MONTH), month_ordinal(label))
+    return enrollment.where(F.col("member_id").isNotNull()).groupBy("member_id").agg(
+        F.collect_set(month).alias("months")
+    )
 
 
 def dq_uncovered(claims: DataFrame, enrollment: DataFrame) -> DataFrame:
-    """Claims of enrolled members dated (any year) in a month with no enrollment row for them."""
-    dated = (
-        claims.where(F.col("service_date").isNotNull())
-        .select("claim_id", "member_id", month_label("service_date").alias("enrollment_month"))
-        .join(enrolled_members(enrollment), "member_id", "left_semi")
+    """Claims of enrolled members dated (any year) in a month with no enrollment row for them.
+
+    One join of the dated claims with each member's covered-month set: the inner join keeps only
+    enrolled members, and the set lookup replaces an anti join on member and month text.
+    """
+    d = F.col("service_date")
+    dated = claims.where(d.isNotNull()).select(
+        "claim_id", "member_id", "service_date", (F.year(d) * 12 + F.month(d) - 1).alias("_month")
     )
-    return dated.join(member_months(enrollment), ["member_id", "enrollment_month"], "left_anti").select(
-        "claim_id", F.col("enrollment_month").alias("service_month")
+    joined = dated.join(covered_months(enrollment), "member_id")
+    return joined.where(~F.array_contains("months", F.col("_month"))).select(
+        "claim_id", month_label("service_date").alias("service_month")
     )
 
 
