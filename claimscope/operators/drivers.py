@@ -15,29 +15,41 @@ from claimscope.operators.cleaning import UNCLASSIFIED
 from claimscope.params import DEFAULT, Params
 
 
-def provider_category(claims: DataFrame, enrollment: DataFrame, params: Params = DEFAULT) -> DataFrame:
-    """Truncated PMPM of each provider's categories in ``y0`` and ``y1``, and its growth.
+def entity_category(claims: DataFrame, enrollment: DataFrame, entity: str, params: Params = DEFAULT) -> DataFrame:
+    """Truncated PMPM of each ``entity``'s categories in ``y0`` and ``y1``, and its growth.
 
-    The denominator is all of the provider's member-months in that year. A pair seen in one year
-    only is kept with nulls for the other.
+    ``entity`` is a column of both facts (``provider_org_id``, ``payer_id``). The denominator is
+    all of the entity's member-months in that year. A pair seen in one year only is kept with
+    nulls for the other.
     """
     y0, y1 = params.y0, params.y1
-    c = claims.where(F.col("provider_org_id").isNotNull() & F.col("year").isin(y0, y1))
+    c = claims.where(F.col(entity).isNotNull() & F.col("year").isin(y0, y1))
     trunc = capped("allowed_amount", params.truncation)
-    pairs = c.groupBy("provider_org_id", "service_category").agg(
+    pairs = c.groupBy(entity, "service_category").agg(
         F.sum(F.when(F.col("year") == y0, trunc)).alias("t0"),
         F.sum(F.when(F.col("year") == y1, trunc)).alias("t1"),
     )
-    mm = enrollment.where(F.col("provider_org_id").isNotNull() & F.col("year").isin(y0, y1)).groupBy(
-        "provider_org_id"
-    ).agg(F.count_if(F.col("year") == y0).alias("mm0"), F.count_if(F.col("year") == y1).alias("mm1"))
-    p = pairs.join(mm, "provider_org_id", "left")
+    mm = enrollment.where(F.col(entity).isNotNull() & F.col("year").isin(y0, y1)).groupBy(entity).agg(
+        F.count_if(F.col("year") == y0).alias("mm0"), F.count_if(F.col("year") == y1).alias("mm1")
+    )
+    p = pairs.join(mm, entity, "left")
     return p.select(
-        "provider_org_id", "service_category",
+        entity, "service_category",
         ratio("t0", "mm0").alias("pmpm_start"), ratio("t1", "mm1").alias("pmpm_end"),
     ).withColumn("growth", growth("pmpm_end", "pmpm_start"))
 
 
+def provider_category(claims: DataFrame, enrollment: DataFrame, params: Params = DEFAULT) -> DataFrame:
+    """Truncated PMPM of each provider's categories in ``y0`` and ``y1``, and its growth."""
+    return entity_category(claims, enrollment, "provider_org_id", params)
+
+
+def payer_category(claims: DataFrame, enrollment: DataFrame, params: Params = DEFAULT) -> DataFrame:
+    """Truncated PMPM of each payer's categories in ``y0`` and ``y1``, and its growth: which
+    categories carry a payer's cost growth."""
+    return entity_category(claims, enrollment, "payer_id", params)
+
+
 def price_volume(claims: DataFrame, enrollment: DataFrame, params: Params = DEFAULT) -> DataFrame:
     """Split each category's ``y0``-to-``y1`` PMPM growth into utilization and price points.
 

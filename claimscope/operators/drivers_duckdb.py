@@ -4,7 +4,7 @@ adjusted view (every payer with a flagged year held out) unless a name says othe
 
 from __future__ import annotations
 
-from claimscope.operators.cleaning_duckdb import pooled_facts
+from claimscope.operators.cleaning_duckdb import payer_year_facts, pooled_facts
 from claimscope.operators.growth_duckdb import category_trends_sql, provider_cost_growth_sql
 
 PROVIDER_CATEGORY_CTE = """
@@ -35,6 +35,30 @@ WITH {pooled_facts()},{PROVIDER_CATEGORY_CTE}
 SELECT provider_org_id, service_category, pmpm_start, pmpm_end, growth FROM provider_category
 """
 
+PAYER_CATEGORY = f"""
+WITH {payer_year_facts()},
+pay_sums AS (
+    SELECT payer_id, service_category,
+           count(*) FILTER (WHERE year = 2021) AS n0, count(*) FILTER (WHERE year = 2022) AS n1,
+           sum(least(allowed_amount, 50000)) FILTER (WHERE year = 2021) AS t0,
+           sum(least(allowed_amount, 50000)) FILTER (WHERE year = 2022) AS t1
+    FROM analytic WHERE payer_id IS NOT NULL AND year IN (2021, 2022)
+    GROUP BY payer_id, service_category
+),
+pay_mm AS (
+    SELECT payer_id, count(*) FILTER (WHERE year = 2021) AS mm0, count(*) FILTER (WHERE year = 2022) AS mm1
+    FROM fact_enrollment WHERE payer_id IS NOT NULL GROUP BY payer_id
+),
+pay_pmpm AS (
+    SELECT s.payer_id, s.service_category,
+           CASE WHEN n0 > 0 THEN CAST(t0 AS DOUBLE) / nullif(mm0, 0) END AS pmpm_start,
+           CASE WHEN n1 > 0 THEN CAST(t1 AS DOUBLE) / nullif(mm1, 0) END AS pmpm_end
+    FROM pay_sums s LEFT JOIN pay_mm m USING (payer_id)
+)
+SELECT payer_id, service_category, pmpm_start, pmpm_end, pmpm_end / nullif(pmpm_start, 0) - 1 AS growth
+FROM pay_pmpm
+"""
+
 PRICE_VOLUME = f"""
 WITH {pooled_facts()},
 pv_sums AS (

@@ -264,6 +264,15 @@ def provider_category(spark: SparkSession, data_dir: str, view: str = ADJUSTED)
     return drivers.provider_category(f.claims, f.enrollment)
 
 
+def payer_category_growth(spark: SparkSession, data_dir: str, view: str = ADJUSTED) -> DataFrame:
+    """Truncated PMPM of each payer's categories in the first two years, and its growth.
+
+    Payer-level, so the adjusted view drops only the flagged payer-years, as payer trend does.
+    """
+    f = payer_year_facts(_tables(spark, data_dir), DEFAULT, view)
+    return drivers.payer_category(f.claims, f.enrollment)
+
+
 def price_volume(spark: SparkSession, data_dir: str, view: str = ADJUSTED) -> DataFrame:
     """Utilization and price parts of each category's PMPM growth."""
     f = pooled_facts(_tables(spark, data_dir), DEFAULT, view)
