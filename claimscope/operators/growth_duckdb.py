@@ -67,6 +67,12 @@ SELECT payer_id, year, count(*) AS member_months FROM enrollment
 WHERE payer_id IS NOT NULL AND year IS NOT NULL GROUP BY payer_id, year
 """
 
+MEMBER_MONTHS_BY_SEGMENT = """
+SELECT year, age_band, region, line_of_business, count(*) AS member_months FROM enrollment
+WHERE year IS NOT NULL AND age_band IS NOT NULL AND region IS NOT NULL AND line_of_business IS NOT NULL
+GROUP BY year, age_band, region, line_of_business
+"""
+
 SPEND_BY_PAYER_YEAR = f"""
 WITH {raw_facts()}
 SELECT payer_id, year, {SPEND} FROM analytic WHERE payer_id IS NOT NULL GROUP BY payer_id, year

@@ -196,6 +196,13 @@ def exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return growth.exposure(_tables(spark, data_dir, "enrollment").enrollment, ["payer_id", "year"])
 
 
+def member_months_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Member-months by year, age band, region and line of business together: the exposure of
+    each rating segment. Rows with a null segment key form no segment, as in ``exposure``."""
+    dims = ["year", "age_band", "region", "line_of_business"]
+    return growth.exposure(_tables(spark, data_dir, "enrollment").enrollment, dims)
+
+
 def spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Analytic spend and claim count by payer and year."""
     f = pooled_facts(_tables(spark, data_dir), DEFAULT, RAW)
