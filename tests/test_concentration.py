@@ -52,7 +52,7 @@ def _top_share(x, p):
     return None if total == 0 else float(np.sort(x)[::-1][:k].sum() / total)
 
 
-def test_contract_example(spark):
+def test_gini_and_lorenz_points_on_a_worked_example(spark):
     rows = [("A", 2021, Decimal(10)), ("B", 2021, Decimal(10)), ("C", 2021, Decimal(10)), ("D", 2021, Decimal(70))]
     c = _claims(spark, rows)
     g = concentration.gini(c).collect()[0]
