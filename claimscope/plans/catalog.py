@@ -9,7 +9,6 @@ Stored SQL lives in ``plans/sql`` and binds ``:name`` parameters through ``spark
 
 from __future__ import annotations
 
-import os
 from decimal import Decimal
 from importlib import resources
 
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 from claimscope.operators.cleaning import analytic_claims
 from claimscope.params import DEFAULT, Params
 from claimscope.sources.schemas import CLAIM_COLUMNS
-from claimscope.sources.sinks import read_output, write_table
+from claimscope.sources.sinks import read_output, write_tables
 from claimscope.sources.tables import Tables
 
 PUBLISHED = ("payer", "provider_org", "service_category", "enrollment", "analytic_claims")
@@ -47,12 +46,11 @@ def publish_tables(
         "enrollment": tables.enrollment,
         "analytic_claims": published_claims(tables, params),
     }
+    if folder is not None:
+        paths = write_tables(frames, folder, partition_by={"analytic_claims": ["year"]})
+        frames = {name: read_output(spark, paths[name]) for name in frames}
     counts = None
     for name, df in frames.items():
-        if folder is not None:
-            path = os.path.join(folder, name)
-            write_table(df, path, partition_by=["year"] if name == "analytic_claims" else None)
-            df = read_output(spark, path)
         df.createOrReplaceTempView(name)
         c = spark.table(name).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), "row_count"

@@ -49,6 +49,20 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: li
     return path
 
 
+def write_tables(
+    frames: dict[str, DataFrame], folder: str, partition_by: dict[str, list[str]] | None = None,
+) -> dict[str, str]:
+    """Write each frame to ``folder/<name>``, the independent writes submitted together from a
+    few threads; return the path of each."""
+
+    def write_one(item: tuple[str, DataFrame]) -> tuple[str, str]:
+        name, df = item
+        return name, write_table(df, os.path.join(folder, name), partition_by=(partition_by or {}).get(name))
+
+    with ThreadPoolExecutor(max_workers=max(1, min(len(frames), PARALLEL_WRITES))) as pool:
+        return dict(pool.map(write_one, frames.items()))
+
+
 def read_output(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read a written output back, refusing one whose write did not commit."""
     jvm = spark.sparkContext._jvm
