@@ -10,9 +10,11 @@ or a gzip-compressed CSV, is read by a single task whatever its size) is spread
 key right after the scan, so the work before the first shuffle does not run on one core. The key
 is the one the cleaning groups and joins on (``claim_id`` for claims, ``member_id`` for
 enrollment), so the dedupe and the member joins reuse that partitioning instead of shuffling
-again; the spread sits above the scan, so column pruning and filter pushdown still reach it. A
-table that is already split finely (any large table on a cluster), or too small for a shuffle to
-pay off, is left as read.
+again. The spread sits above the scan, so column pruning and filter pushdown still reach the
+scan. A table that is already split finely (any large table on a cluster), or too small for a
+shuffle to pay off, is left as read. The price of spreading is that the dedupe's map-side combine
+then runs after the shuffle instead of before it, which only matters for an under-split input
+with a claim id repeated on a large share of its rows.
 """
 
 from __future__ import annotations
