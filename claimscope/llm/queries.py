@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from claimscope.llm import packing, token_store
+from claimscope.llm import decontaminate, language, packing, quality, simhash, token_store
 from claimscope.llm.tables import new_folder, read
 
 
@@ -15,6 +16,34 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def _part(parts: int) -> Column:
+    """Stable part of the documents that a row falls in, from a checksum of its key."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document; a fifth of the labels is held out from learning."""
+    held_out = _part(5) == 0
+    scores = quality.quality_scores(read(spark, folder, "documents"), read(spark, folder, "labels").where(~held_out))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of every document and the group of near copies it belongs to."""
+    return simhash.near_duplicates(read(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every benchmark item that a document holds."""
+    return decontaminate.contained_items(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document; a fifth of the documents is held out from learning."""
+    documents, held_out = read(spark, folder, "documents"), _part(5) == 0
+    return language.identify(documents, language.learn(documents.where(~held_out))).withColumn("held_out", held_out)
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Place of every document piece in training sequences of 1,024 tokens."""
     return packing.pack(read(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), end_id=2)
