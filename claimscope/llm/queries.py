@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimscope.llm import decontaminate, language, packing, quality, simhash, token_store
+from claimscope.llm import decontaminate, language, nearest, packing, quality, simhash, token_store
 from claimscope.llm.tables import new_folder, read
 
 
@@ -54,3 +54,8 @@ def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     documents = read(spark, folder, "documents")
     index, buckets = token_store.build_store(documents, new_folder(spark), tokenizer_file("word_bpe_49k.json"), end_id=1)
     return token_store.stored_spans(documents, index, buckets)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    return nearest.nearest_neighbours(read(spark, folder, "embeddings"))
