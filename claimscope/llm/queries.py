@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimscope.llm import decontaminate, language, nearest, packing, quality, simhash, token_store
+from claimscope.llm import decontaminate, html_text, language, mixing, nearest, packing, quality, simhash, token_store
 from claimscope.llm.tables import new_folder, read
 
 
@@ -59,3 +59,14 @@ def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest vectors of every hundredth one."""
     return nearest.nearest_neighbours(read(spark, folder, "embeddings"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    return html_text.main_text(read(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document; a seventh of the documents is held out from learning."""
+    documents, held_out = read(spark, folder, "documents"), _part(7) == 2
+    return mixing.score_texts(documents, documents.where(~held_out)).withColumn("held_out", held_out)
