@@ -89,6 +89,19 @@ def learn(documents: DataFrame) -> Mixture:
     return Mixture(language_counts(documents).toPandas())  # languages x buckets rows at most
 
 
+def recognised(documents: DataFrame, model: Mixture) -> DataFrame:
+    """The documents, with all their columns, whose text is in some learned language."""
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column("text")
+            lettered = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_pylist()
+            keep = [letters and bool(model.languages) and model.proportions(*grams)[1] for letters, grams in zip(lettered, gram_counts(texts), strict=True)]
+            yield batch.filter(pa.array(keep, pa.bool_()))
+
+    return documents.mapInArrow(choose, documents.schema)
+
+
 def identify(documents: DataFrame, model: Mixture) -> DataFrame:
     """(doc_id, lang_pred, score, languages, recognised).
 

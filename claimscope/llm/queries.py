@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimscope.llm import decontaminate, html_text, language, mixing, nearest, packing, quality, simhash, token_store
+from claimscope.llm import decontaminate, html_text, language, mixing, nearest, packing, quality, simhash, suffixes, token_store
 from claimscope.llm.tables import new_folder, read
 
 
@@ -70,3 +70,8 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of every document; a seventh of the documents is held out from learning."""
     documents, held_out = read(spark, folder, "documents"), _part(7) == 2
     return mixing.score_texts(documents, documents.where(~held_out)).withColumn("held_out", held_out)
+
+
+def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats elsewhere, and a checksum of what is left."""
+    return suffixes.remove_repeats(read(spark, folder, "documents")).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
