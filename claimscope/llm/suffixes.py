@@ -281,12 +281,13 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
 def strip_repeats(documents: DataFrame) -> DataFrame:
     """The same documents with repeated passages cut out of ``text``; a character cut in two goes whole."""
     marked, spans = _with_spans(documents)
+    columns = documents.columns
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [_without(text, found)[3].decode("utf-8", "ignore") if text.is_valid else None for text, found in zip(batch.column("text"), batch.column(spans), strict=True)]
             at = batch.schema.get_field_index("text")
-            yield batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type)).select(documents.columns)
+            yield batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type)).select(columns)
 
     return marked.mapInArrow(cut, documents.schema)
 
