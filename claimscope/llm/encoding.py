@@ -15,8 +15,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CACHE_PIECES = 1_000_000
-SLICE_BYTES = 12 << 20
+CACHE_PIECES = 400_000
+SLICE_BYTES = 6 << 20
 # Stands between new words that are tokenized in one call; it is one token and never merges with them.
 MARK = " ~"
 WHOLE = r"[\s\p{Z}\x{85}]{2}|[\x00\x1c-\x1f]"
