@@ -18,9 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimscope.llm.tables import stored
+from claimscope.llm.tables import new_folder, remove, stored
 
-LENGTH, GRAM, CELL = 200, 80, 8
+LENGTH, GRAM, CELL = 200, 48, 8
 BUNDLE = 4_000
 BASE = 0x9E3779B97F4A7C15
 BYTES = np.random.default_rng(3).integers(1, 2**63, 256, np.uint64)
@@ -239,24 +239,31 @@ def border_spans(cells: DataFrame) -> DataFrame:
 
 def repeated_spans(keyed: DataFrame) -> DataFrame:
     """(text_key, spans): the repeated byte ranges of each text (text_key, text), overlaps included."""
-    places = stored(text_stretches(keyed).groupBy("text_key", "place", "gram", "whole").agg(F.count("*").alias("n")))
-    wholes = stored(places.groupBy("gram", "whole").agg(F.sum("n").alias("n"), F.min(F.struct("text_key", "place")).alias("one")))
+    spark = keyed.sparkSession
+    folder = new_folder(spark)
+    grams = text_stretches(keyed).select("gram").groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
+    grams = stored(grams, f"{folder}/grams")
+    places = stored(text_stretches(keyed).join(grams, "gram", "semi"), f"{folder}/places")
+    wholes = places.groupBy("gram", "whole").agg(F.count("*").alias("n"), F.min(F.struct("text_key", "place")).alias("one"))
+    wholes = stored(wholes, f"{folder}/wholes")
     first, windows = F.shiftright("place", 16), F.shiftright("place", 8).bitwiseAND(255)
-    inside = places.join(wholes.where("n > 1").select("gram", "whole"), ["gram", "whole"], "semi")
+    inside = places.join(wholes.where("n > 1").select("whole"), "whole", "semi")
     inside = inside.select("text_key", first.alias("start"), (first + windows + LENGTH).alias("stop"))
 
     open_grams = wholes.groupBy("gram").agg(F.count("*").alias("kinds"), F.min("n").alias("rarest")).where("kinds > 1 and rarest = 1")
     wanted = wholes.join(open_grams, "gram", "semi").select("one.*").groupBy("text_key").agg(F.collect_list("place").alias("places"))
     texts = keyed.groupBy("text_key").agg(F.first("text").alias("text"))
     borders = border_spans(border_cells(texts.join(wanted, "text_key")))
-    return inside.unionByName(borders).groupBy("text_key").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
+    spans = stored(inside.unionByName(borders).groupBy("text_key").agg(F.collect_set(F.struct("start", "stop")).alias("spans")))
+    remove(spark, folder)
+    return spans
 
 
 def _with_spans(documents: DataFrame) -> tuple[DataFrame, str]:
     """The documents with their texts' repeated spans in one more column, whose name comes second."""
     key, spans = (f"{name}_{len(documents.columns)}_of_text" for name in ("key", "spans"))
     text = F.coalesce("text", F.lit(""))
-    found = stored(repeated_spans(documents.select(F.xxhash64(text).alias("text_key"), text.alias("text"))))
+    found = repeated_spans(documents.select(F.xxhash64(text).alias("text_key"), text.alias("text")))
     found = found.select(F.col("text_key").alias(key), F.col("spans").alias(spans))
     return documents.withColumn(key, F.xxhash64(text)).join(found, key, "left").select(*documents.columns, spans), spans
 
