@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimscope.functions.frames import with_totals
 from claimscope.params import DEFAULT, Params
 from claimscope.sources.schemas import CLAIM_COLUMNS
 
@@ -89,32 +90,28 @@ def analytic_claims(claims: DataFrame, enrollment: DataFrame, params: Params = D
     return label_claims(enrolled_claims(base, enrollment))
 
 
+def _without(facts: DataFrame, flagged: DataFrame, hit: Column) -> DataFrame:
+    """Drop the rows that ``hit`` finds in the one-row ``flagged``; an undecided row stays."""
+    return with_totals(facts, flagged).where(~F.coalesce(hit, F.lit(False))).select(facts.columns)
+
+
 def without_payer_years(claims: DataFrame, enrollment: DataFrame, cells: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Remove flagged ``(payer_id, year)`` cells from both facts.
 
-    Claims match on their service year; claims with a null payer or date never match and stay.
-    ``cells`` is tiny (payer-years), so adaptive execution broadcasts it at run time.
+    Claims match on their service year; claims with a null payer or date never match and stay. The
+    cells, at most one per payer and year, are gathered into one row, so neither fact is shuffled.
     """
-    keys = cells.select("payer_id", "year").distinct()
-    c = claims.alias("c").join(
-        keys.alias("k"),
-        (F.col("c.payer_id") == F.col("k.payer_id")) & (F.year(F.col("c.service_date")) == F.col("k.year")),
-        "left_anti",
-    )
-    e = enrollment.alias("e").join(
-        keys.alias("k"),
-        (F.col("e.payer_id") == F.col("k.payer_id")) & (F.col("e.year") == F.col("k.year")),
-        "left_anti",
-    )
-    return c.select(claims.columns), e.select(enrollment.columns)
+    cell = lambda year: F.concat_ws("|", "payer_id", year.cast("string"))
+    flagged = cells.agg(F.collect_set(cell(F.col("year"))).alias("_flagged"))
+    known = lambda year: F.col("payer_id").isNotNull() & year.isNotNull() & F.array_contains("_flagged", cell(year))
+    return _without(claims, flagged, known(F.year("service_date"))), _without(enrollment, flagged, known(F.col("year")))
 
 
 def without_payers(claims: DataFrame, enrollment: DataFrame, cells: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Remove every payer that has a flagged year from both facts, in all years.
 
-    An anti join (not ``~isin``) so that null-payer claims stay.
+    Claims with a null payer stay. The payers are gathered into one row, so neither fact is shuffled.
     """
-    payers = cells.select("payer_id").distinct()
-    c = claims.join(payers, "payer_id", "left_anti").select(claims.columns)
-    e = enrollment.join(payers, "payer_id", "left_anti").select(enrollment.columns)
-    return c, e
+    flagged = cells.agg(F.collect_set("payer_id").alias("_flagged"))
+    hit = F.array_contains("_flagged", F.col("payer_id"))
+    return _without(claims, flagged, hit), _without(enrollment, flagged, hit)

@@ -12,13 +12,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimscope.functions.exprs import SUM_MONEY, capped, decimal_sum, ratio
-from claimscope.functions.frames import with_totals
+from claimscope.functions.frames import merge_rows, with_totals
 from claimscope.operators.ranking import rank_weighted_sum, smallest_sum, tie_groups
 from claimscope.params import DEFAULT, Params
 
 ALL = "All"
 
 
+RANKS_PER_RUN = 4096
+
+
 def _pct_name(p: float) -> str:
     return f"{round(p * 100)}pct"
 
@@ -39,13 +42,13 @@ def member_period_totals(claims: DataFrame, params: Params = DEFAULT) -> DataFra
 
 def _top_shares(groups: DataFrame, totals: DataFrame, partition: list[str], params: Params) -> DataFrame:
     """Share of the total held by the top ``k = max(1, floor(n * p))`` values, per fraction."""
-    g = groups.join(totals, partition)
+    g = groups.join(totals, partition) if partition else with_totals(groups, totals)
     aggs = []
     for p in params.top_fractions:
         k = F.greatest(F.lit(1), F.floor(F.col("n_members") * F.lit(p))).cast("bigint")
         aggs.append(F.sum(smallest_sum(g, "x", F.col("n_members") - k)).alias(f"_low_{_pct_name(p)}"))
     low = g.groupBy(*partition).agg(*aggs)
-    out = totals.join(low, partition, "left")
+    out = totals.join(low, partition, "left") if partition else merge_rows(totals, low)
     for p in params.top_fractions:
         name = _pct_name(p)
         top = F.col("total_allowed") - F.coalesce(F.col(f"_low_{name}"), F.lit(0))
@@ -78,25 +81,28 @@ def member_totals(claims: DataFrame) -> DataFrame:
 
 
 def _lorenz_base(claims: DataFrame) -> tuple[DataFrame, DataFrame]:
-    members = member_totals(claims).withColumn("_p", F.lit(0))
-    totals = members.groupBy("_p").agg(F.count(F.lit(1)).alias("n_members"), F.sum("x").alias("total_allowed"))
-    return tie_groups(members, ["_p"], "x", "member_id"), totals
+    members = member_totals(claims)
+    totals = members.agg(F.count(F.lit(1)).alias("n_members"), F.sum("x").alias("total_allowed"))
+    return tie_groups(members, [], "x", "member_id"), totals
 
 
 def lorenz_curve(claims: DataFrame) -> DataFrame:
     """Cumulative member share against cumulative spend share, from rank 0 to n (ascending spend).
 
-    Each tie group expands to its members' ranks; salting bounds the size of any group.
+    Each tie group expands to its members' ranks in runs of at most ``RANKS_PER_RUN``, dealt over all
+    tasks. Without claimants the curve has no points.
     """
     groups, totals = _lorenz_base(claims)
-    j = F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("n").cast("bigint"))).alias("j")
-    rows = groups.select("_p", "x", "n_before", "total_before", j).select(
-        "_p", (F.col("n_before") + F.col("j")).alias("rank"),
+    one = F.lit(1).cast("bigint")
+    runs = groups.select("x", "n", "n_before", "total_before", F.explode(F.sequence(one, F.col("n").cast("bigint"), F.lit(RANKS_PER_RUN).cast("bigint"))).alias("from"))
+    j = F.explode(F.sequence(F.col("from"), F.least(F.col("from") + RANKS_PER_RUN - 1, F.col("n").cast("bigint")))).alias("j")
+    rows = runs.repartition("x", "n_before", "from").select("x", "n_before", "total_before", j).select(
+        (F.col("n_before") + F.col("j")).alias("rank"),
         (F.col("total_before") + F.col("x") * F.col("j").cast("decimal(20,0)")).alias("cum"),
     )
-    origin = totals.select("_p", F.lit(0).cast("bigint").alias("rank"), F.lit(0).cast("decimal(38,2)").alias("cum"))
-    curve = rows.unionByName(origin.select("_p", "rank", "cum"), allowMissingColumns=False)
-    return curve.join(totals, "_p").select(
+    origin = totals.where("n_members > 0").select(F.lit(0).cast("bigint").alias("rank"), F.lit(0).cast("decimal(38,2)").alias("cum"))
+    curve = rows.unionByName(origin)
+    return with_totals(curve, totals).select(
         F.col("rank").cast("bigint"),
         ratio("rank", "n_members").alias("member_share"),
         ratio("cum", "total_allowed").alias("spend_share"),
@@ -106,8 +112,7 @@ def lorenz_curve(claims: DataFrame) -> DataFrame:
 def gini(claims: DataFrame) -> DataFrame:
     """Gini coefficient of claimant spend: ``2 * sum(i * x_i) / (n * sum x) - (n + 1) / n``."""
     groups, totals = _lorenz_base(claims)
-    weighted = groups.groupBy("_p").agg(F.sum(rank_weighted_sum("x")).alias("s"))
-    g = totals.join(weighted, "_p", "left")
+    g = merge_rows(totals, groups.agg(F.sum(rank_weighted_sum("x")).alias("s")))
     n = F.col("n_members").cast("double")
     value = F.lit(2.0) * ratio("s", F.col("n_members") * F.col("total_allowed")) - (n + F.lit(1.0)) / n
     return g.select(F.col("n_members").cast("bigint"),
@@ -117,18 +122,17 @@ def gini(claims: DataFrame) -> DataFrame:
 def lorenz_points(claims: DataFrame, params: Params = DEFAULT) -> DataFrame:
     """The Lorenz curve read at member share ``q`` (linear interpolation) and the top shares."""
     groups, totals = _lorenz_base(claims)
-    g = groups.join(totals, "_p")
+    g = with_totals(groups, totals)
     r = F.col("n_members") * F.lit(params.lorenz_quantile)
     fr = F.floor(r).cast("bigint")
     frac = (r - fr).cast("double")
     nxt = fr + 1
     inside = (F.col("n_before") < nxt) & (nxt <= F.col("n_before") + F.col("n"))
-    parts = g.groupBy("_p").agg(
+    parts = g.agg(
         F.sum(smallest_sum(g, "x", fr)).alias("full"),
         F.sum(F.when(inside, frac * F.col("x").cast("double"))).alias("partial"),
     )
-    shares = _top_shares(groups, totals, ["_p"], params)
-    out = shares.join(parts, "_p", "left")
+    out = merge_rows(_top_shares(groups, totals, [], params), parts)
     at_q = (F.coalesce(F.col("full").cast("double"), F.lit(0.0)) + F.coalesce("partial", F.lit(0.0)))
     return out.select(
         F.when(F.col("total_allowed") != 0, at_q / F.col("total_allowed").cast("double")).alias("spend_at_q"),

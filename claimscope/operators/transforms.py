@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from claimscope.functions.exprs import month_ordinal, ordinal_label, seeded_unit
 from claimscope.functions.frames import merge_rows, with_totals
+from claimscope.operators.cleaning import enrolled_claims
 from claimscope.operators.ranking import ranked_rows
 from claimscope.params import DEFAULT, Params
 from claimscope.sources.schemas import MONEY
@@ -228,7 +229,8 @@ def inject_row_faults(
 
     New ids are the largest existing id followed by ``~`` and the original id, so they are longer
     than and sort after every existing id: none can already exist. One orphan copy is made per
-    picked claim id (its first copy), so orphans never duplicate each other.
+    picked claim id (its first copy), so orphans never duplicate each other. Duplicates are drawn from
+    enrolled members' rows alone, so that they add no orphans, at a rate that makes up for the others.
     """
     r = {**ROW_FAULT_RATES, **(rates or {})}
     top = merge_rows(claims.agg(F.max("claim_id").alias("_max_claim")),
@@ -239,7 +241,10 @@ def inject_row_faults(
     orphans = with_totals(first, top).withColumn(
         "member_id", F.concat(F.coalesce("_max_member", F.lit("")), F.lit("~"), F.col("member_id"))
     ).withColumn("claim_id", F.concat(F.col("_max_claim"), F.lit("~"), F.col("claim_id"))).select(claims.columns)
-    dupes = claims.where(seeded_unit("claim_id", seed, "duplicates") < F.lit(r["duplicates"]))
+    enrolled = enrolled_claims(claims, enrollment)
+    share = merge_rows(claims.agg(F.count(F.lit(1)).alias("_rows")), enrolled.agg(F.count(F.lit(1)).alias("_enrolled")))
+    draw = seeded_unit("claim_id", seed, "duplicates") * F.col("_enrolled") / F.col("_rows")
+    dupes = with_totals(enrolled, share).where(draw < F.lit(r["duplicates"])).select(claims.columns)
     return claims.unionByName(orphans).unionByName(dupes)
 
 

@@ -18,7 +18,7 @@ from claimscope.plans import catalog, jobs
 from claimscope.plans.metric_tables import metric_tables as build_metric_tables
 from claimscope.plans.metric_tables import row_counts
 from claimscope.plans.views import ADJUSTED, RAW, flagged_cells, payer_year_facts, pooled_facts
-from claimscope.sources.dimensions import dimension_usage
+from claimscope.sources.dimensions import build_dimensions, dimension_usage
 from claimscope.sources.schemas import CLAIM_COLUMNS
 from claimscope.sources.sinks import output_root
 from claimscope.sources.tables import Tables, load_tables, read_table, table_path
@@ -402,11 +402,24 @@ def read_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, table_path(data_dir, "claims"), "claims")
 
 
+COSTLY_CLAIMS_BY_PAYER = """
+SELECT payer_id, count(*) AS claims, sum(allowed_amount) AS total_allowed
+FROM analytic_claims
+WHERE allowed_amount > :trunc AND year = :year
+GROUP BY payer_id
+"""
+
+
 def dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four lookup tables in one long table, with how often the facts use each key."""
+    """Lookup tables built from configured lists, in one long table with how often the facts use each key.
+
+    The lists are the folder's own lookup entries, a few hundred in all.
+    """
     t = load_tables(spark, data_dir, ("claims", "enrollment", "payer", "provider_org", "service_category",
                                       "condition_group"))
-    return dimension_usage(t)
+    lists = [[r.asDict() for r in df.collect()] for df in (t.payer, t.provider_org, t.service_category)]
+    built = build_dimensions(spark, *lists, [r.condition_group for r in t.condition_group.collect()])
+    return dimension_usage(built.replace(claims=t.claims, enrollment=t.enrollment))
 
 
 def write_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -462,9 +475,9 @@ def _published(spark: SparkSession, data_dir: str) -> None:
 
 
 def run_sql(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A stored query run by name with its parameters: payer PMPM at the default threshold."""
+    """SQL text with two parameters: each payer's claims above the threshold in the last measured year."""
     _published(spark, data_dir)
-    return catalog.run_sql(spark, "pmpm_by_payer", catalog.default_args())
+    return catalog.run_sql(spark, COSTLY_CLAIMS_BY_PAYER, {**catalog.default_args(), "year": DEFAULT.last_year})
 
 
 def sql_member_months(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,7 +42,7 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: li
     """Write ``df`` to ``path``, replacing what was there."""
     w = df.write.mode("overwrite").format(fmt)
     if fmt == "csv":
-        w = w.option("header", True)
+        w = w.option("header", True).option("escape", '"')
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.save(path)
@@ -72,7 +72,7 @@ def read_output(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFra
         raise FileNotFoundError(f"{path} has no committed output")
     r = spark.read.format(fmt)
     if fmt == "csv":
-        r = r.option("header", True)
+        r = r.option("header", True).option("escape", '"')
     return r.load(path)
 
 

@@ -4,17 +4,6 @@
 each column is converted with ``try_cast`` so that an unreadable date or amount becomes null
 instead of failing the job, while strings pass through untouched. ``load_tables`` gives the
 lazy DataFrames of one folder of Parquet files.
-
-A fact table whose files yield fewer read tasks than the cluster has cores (one large row group,
-or a gzip-compressed CSV, is read by a single task whatever its size) is spread by its natural
-key right after the scan, so the work before the first shuffle does not run on one core. The key
-is the one the cleaning groups and joins on (``claim_id`` for claims, ``member_id`` for
-enrollment), so the dedupe and the member joins reuse that partitioning instead of shuffling
-again. The spread sits above the scan, so column pruning and filter pushdown still reach the
-scan. A table that is already split finely (any large table on a cluster), or too small for a
-shuffle to pay off, is left as read. The price of spreading is that the dedupe's map-side combine
-then runs after the shuffle instead of before it, which only matters for an under-split input
-with a claim id repeated on a large share of its rows.
 """
 
 from __future__ import annotations
@@ -47,32 +36,6 @@ class Tables:
         return Tables(**values)
 
 
-# The natural key each fact table is spread by when its files give too few read tasks.
-SPREAD_KEYS = {"claims": "claim_id", "enrollment": "member_id"}
-# Inputs smaller than this on disk are read as they are: an extra shuffle costs them more than
-# one core saves.
-SPREAD_MIN_BYTES = 4 * 1024 * 1024
-
-
-def stored_bytes(spark: SparkSession, path: str) -> int:
-    """Bytes stored under ``path`` (a file or a folder of files)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return int(fs.getContentSummary(hpath).getLength())
-
-
-def spread(df: DataFrame, key: str, size: int) -> DataFrame:
-    """``df`` hash-partitioned by ``key`` if its ``size`` bytes of files are worth spreading and its
-    scan has fewer partitions than the default parallelism; otherwise ``df`` unchanged. Adaptive
-    execution coalesces the spread's output partitions to their measured size."""
-    if size < SPREAD_MIN_BYTES:
-        return df
-    if df.rdd.getNumPartitions() >= df.sparkSession.sparkContext.defaultParallelism:
-        return df
-    return df.repartition(key)
-
-
 def table_path(folder: str, name: str, fmt: str = "parquet") -> str:
     return os.path.join(folder, f"{name}.{fmt}")
 
@@ -99,18 +62,16 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one raw table from ``path`` in the declared schema of table ``name``.
 
-    ``fmt`` is ``parquet`` or ``csv`` (headed, every column read as text first). A missing path
+    ``fmt`` is ``parquet`` or ``csv`` (headed, every column read as text first, quotes
+    inside a quoted value doubled). A missing path
     is an error, raised when the plan is built.
     """
     schema = SCHEMAS[name]
     if fmt == "csv":
-        raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+        raw = spark.read.option("header", True).option("inferSchema", False).option("escape", '"').csv(path)
     else:
         raw = spark.read.format(fmt).load(path)
-    out = conform(raw, schema)
-    if name not in SPREAD_KEYS:
-        return out
-    return spread(out, SPREAD_KEYS[name], stored_bytes(spark, path))
+    return conform(raw, schema)
 
 
 def load_tables(spark: SparkSession, folder: str, names: tuple[str, ...] | None = None, fmt: str = "parquet") -> Tables:
