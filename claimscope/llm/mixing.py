@@ -211,7 +211,7 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
                 text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
                 rare = leaves == len(tree.words)
                 known = np.bincount(text[~rare], minlength=len(bounds) - 1)
-                base = np.bincount(text[~rare], np.log10(tree.counts[leaves[~rare]] + 1.0), len(bounds) - 1)
+                base = np.bincount(text[~rare], np.log10(tree.counts[leaves[~rare]] + 1.0), len(bounds) - 1).astype(float)
                 ends = np.concatenate([[0], np.cumsum(rare)])[bounds].astype(np.int32)
                 rows = batch.slice(first, len(bounds) - 1)
                 yield pa.record_batch(

@@ -89,7 +89,7 @@ def along_curves(vectors: DataFrame) -> DataFrame:
     """Every vector once per curve with its key; directions and scale are fitted on a bounded sample."""
     share = min(1.0, SAMPLE_ROWS / max(vectors.count(), 1))
     sample = vectors.where(F.pmod(F.xxhash64("vec_id"), F.lit(1 << 30)) < int(share * (1 << 30))).toPandas()
-    fitted = np.array(sample["embedding"].tolist(), float).reshape(len(sample), -1)
+    fitted = np.array(sample["embedding"].tolist(), float).reshape(len(sample), -1 if len(sample) else 0)
     middle, scale = (fitted.mean(0), 3 * fitted.std(0).mean() + 1e-12) if len(fitted) else (0.0, 1.0)
     random = np.random.default_rng(11)
 
