@@ -112,7 +112,7 @@ def contained_items(documents: DataFrame, items: DataFrame, width: int = 5, thre
     blocks = ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / BLOCK_TEXT_BYTES)
     found = documents.sparkSession.createDataFrame([], "doc_id long, item_id long, containment double")
     for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toPandas()
+        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow().to_pandas()
         if len(rows):
             index = ItemIndex(rows["item_id"].tolist(), rows["text"].tolist(), width, threshold)
             found = found.unionByName(documents.select("doc_id", "text").mapInArrow(_searcher(index), found.schema))

@@ -86,7 +86,7 @@ class Mixture:
 
 
 def learn(documents: DataFrame) -> Mixture:
-    return Mixture(language_counts(documents).toPandas())  # languages x buckets rows at most
+    return Mixture(language_counts(documents).toArrow().to_pandas())  # languages x buckets rows at most
 
 
 def recognised(documents: DataFrame, model: Mixture) -> DataFrame:

@@ -198,10 +198,10 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
     """
     counts = stored(word_counts(training))
     total, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    common = counts.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toPandas()
+    common = counts.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toArrow().to_pandas()
     rest = total - int(common["n"].sum())
     tree = WordTree(common["word"].to_numpy(np.int64), common["n"].to_numpy(np.int64), rest)
-    mixer = Mixer(tree, decision_counts(training, tree).toPandas())
+    mixer = Mixer(tree, decision_counts(training, tree).toArrow().to_pandas())
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -88,7 +88,7 @@ def usable_vectors(embeddings: DataFrame) -> DataFrame:
 def along_curves(vectors: DataFrame) -> DataFrame:
     """Every vector once per curve with its key; directions and scale are fitted on a bounded sample."""
     share = min(1.0, SAMPLE_ROWS / max(vectors.count(), 1))
-    sample = vectors.where(F.pmod(F.xxhash64("vec_id"), F.lit(1 << 30)) < int(share * (1 << 30))).toPandas()
+    sample = vectors.where(F.pmod(F.xxhash64("vec_id"), F.lit(1 << 30)) < int(share * (1 << 30))).toArrow().to_pandas()
     fitted = np.array(sample["embedding"].tolist(), float).reshape(len(sample), -1 if len(sample) else 0)
     middle, scale = (fitted.mean(0), 3 * fitted.std(0).mean() + 1e-12) if len(fitted) else (0.0, 1.0)
     random = np.random.default_rng(11)
@@ -135,7 +135,7 @@ def nearest_neighbours(embeddings: DataFrame, every: int = 100, k: int = 10) ->
     blocks = ceil(queries.count() / QUERY_BLOCK)
     results = None
     for block in range(blocks):
-        rows = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block).toPandas()
+        rows = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block).toArrow().to_pandas()
         proven = vectors.mapInArrow(_tile_search(np.array(rows["embedding"].tolist(), float), rows["vec_id"].to_numpy(), rows["bound"].fillna(np.inf).to_numpy(float), k), FOUND)
         best = _best(proven, k)
         best = stored(best) if blocks > 1 else best

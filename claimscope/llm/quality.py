@@ -102,7 +102,7 @@ def learn(stats: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -
     """Fit on about ``sample_rows`` labelled rows at most, picked by a hash of their key."""
     known = stats.join(labels.select("doc_id", F.col("quality").cast("double")).where("quality is not null"), "doc_id")
     share = min(1.0, sample_rows / max(known.count(), 1))
-    sample = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30))).orderBy("doc_id", "quality").toPandas()
+    sample = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30))).orderBy("doc_id", "quality").toArrow().to_pandas()
     x = np.array(sample["stats"].tolist(), float).reshape(len(sample), -1 if len(sample) else 0)
     return BoostedTrees(x, sample["quality"].to_numpy())
 
