@@ -119,6 +119,21 @@ def gini(claims: DataFrame) -> DataFrame:
                     F.when(F.col("total_allowed") != 0, value).alias("gini"))
 
 
+def gini_by_period(claims: DataFrame, params: Params = DEFAULT) -> DataFrame:
+    """Claimants, spend and Gini coefficient per year and overall; the overall row is there without claims too."""
+    members = member_period_totals(claims, params)
+    ranked = tie_groups(members, ["period"], "x", "member_id").groupBy("period").agg(
+        F.sum("n").cast("bigint").alias("n_members"), F.sum("total").cast(SUM_MONEY).alias("total_allowed"),
+        F.sum(rank_weighted_sum("x")).alias("s"),
+    )
+    overall = claims.sparkSession.range(1).select(F.lit(ALL).alias("period"))
+    every = ranked.join(overall, "period", "full")
+    n, total = F.coalesce("n_members", F.lit(0)).cast("bigint"), F.coalesce("total_allowed", F.lit(0)).cast(SUM_MONEY)
+    value = F.lit(2.0) * ratio("s", F.col("n_members") * F.col("total_allowed")) - ratio(F.col("n_members") + 1, "n_members")
+    return every.select("period", n.alias("n_members"), total.alias("total_allowed"),
+                        F.when(F.col("total_allowed") != 0, value).alias("gini"))
+
+
 def lorenz_points(claims: DataFrame, params: Params = DEFAULT) -> DataFrame:
     """The Lorenz curve read at member share ``q`` (linear interpolation) and the top shares."""
     groups, totals = _lorenz_base(claims)

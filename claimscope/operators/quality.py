@@ -13,8 +13,9 @@ rules add one aggregate each. Results are tiny (13 rows), so reports over them a
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -53,6 +54,19 @@ class RowRule:
     detail: Callable[[Params], Column]
 
 
+@dataclass(frozen=True)
+class UserRule:
+    """A data-quality rule of the user's own: a SQL condition on one row of ``claims`` or ``enrollment``.
+
+    A row is flagged where the condition is true, not where it is null.
+    """
+
+    check_id: str
+    table: str
+    severity: str
+    condition: str
+
+
 def _money(c: str) -> Column:
     return F.coalesce(F.col(c).cast("string"), F.lit("null"))
 
@@ -414,6 +428,18 @@ def run_checks(tables: Tables, params: Params = DEFAULT) -> DataFrame:
     )
 
 
+def _status() -> Column:
+    return (
+        F.when(F.col("issue_count") == 0, F.lit("PASS"))
+        .when(F.col("severity").isin("LOW", "INFO"), F.lit("REVIEW"))
+        .otherwise(F.lit("FAIL"))
+    )
+
+
+def _affected_pct() -> Column:
+    return F.coalesce(F.bround(ratio(F.col("issue_count") * 100, "denominator"), 4), F.lit(0.0))
+
+
 def validation_summary(tables: Tables, params: Params = DEFAULT) -> DataFrame:
     """One row per check: status, affected percentage, resolved count, notes and a rank.
 
@@ -422,79 +448,93 @@ def validation_summary(tables: Tables, params: Params = DEFAULT) -> DataFrame:
     """
     meta = rules_frame(tables.claims.sparkSession)
     s = check_counts(tables, params).join(meta, "check_id")
-    status = (
-        F.when(F.col("issue_count") == 0, F.lit("PASS"))
-        .when(F.col("severity").isin("LOW", "INFO"), F.lit("REVIEW"))
-        .otherwise(F.lit("FAIL"))
-    )
-    pct = F.coalesce(F.bround(ratio(F.col("issue_count") * 100, "denominator"), 4), F.lit(0.0))
     rank = F.row_number().over(
         Window.orderBy(F.col("severity_rank"), F.col("issue_count").desc(), F.col("check_id"))
     )
     return s.select(
-        "check_id", "check_name", "dimension", "severity", status.alias("status"), "issue_count", "denominator",
-        pct.alias("affected_pct"), "handling",
+        "check_id", "check_name", "dimension", "severity", _status().alias("status"), "issue_count", "denominator",
+        _affected_pct().alias("affected_pct"), "handling",
         F.when(F.col("resolved"), F.col("issue_count")).otherwise(F.lit(0)).cast("bigint").alias("resolved_count"),
         "description", "recommended_follow_up", rank.cast("int").alias("rank"),
     )
 
 
-def issue_details(tables: Tables, params: Params = DEFAULT) -> dict[str, DataFrame]:
-    """Per check, its flagged entities as ``(entity_type, entity_id, detail)``."""
-    claims, enrollment = tables.claims, tables.enrollment
-    out: dict[str, DataFrame] = {}
-    out["DQ001"] = dq_duplicates(claims).select(
-        F.col("claim_id").alias("entity_id"),
-        F.concat(F.lit("claim_id on "), F.col("occurrences").cast("string"), F.lit(" rows")).alias("detail"),
-    )
-    for r in ROW_RULES:
-        out[r.rule.check_id] = claims.where(r.predicate(params)).select(
-            F.col("claim_id").alias("entity_id"), r.detail(params).alias("detail")
+SUMMARY_COLUMNS = ["check_id", "dimension", "severity", "status", "issue_count", "denominator", "affected_pct",
+                   "resolved_count"]
+
+
+def custom_checks(tables: Tables, rules: Sequence[UserRule], params: Params = DEFAULT) -> DataFrame:
+    """The summary of the 13 checks with one more row per user rule; a table's rules share one pass."""
+    out = validation_summary(tables, params).select(SUMMARY_COLUMNS)
+    for table in sorted({r.table for r in rules}):
+        own = [r for r in rules if r.table == table]
+        counts = getattr(tables, table).agg(
+            F.count(F.lit(1)).alias("denominator"), *[F.count_if(F.expr(r.condition)).alias(r.check_id) for r in own]
         )
-    out["DQ008"] = dq_orphans(claims, enrollment).select(
-        F.col("claim_id").alias("entity_id"),
-        F.concat(F.lit("member "), F.col("member_id"), F.lit(" not in enrollment")).alias("detail"),
-    )
-    out["DQ009"] = dq_uncovered(claims, enrollment).select(
-        F.col("claim_id").alias("entity_id"),
-        F.concat(F.lit("no enrollment in "), F.col("service_month")).alias("detail"),
-    )
-    out["DQ010"] = dq_coverage_gaps(enrollment).select(
-        F.col("member_id").alias("entity_id"),
-        F.concat(F.col("months").cast("string"), F.lit(" months enrolled over a "), F.col("span").cast("string"),
-                 F.lit("-month span")).alias("detail"),
-    )
-    cells_detail = F.concat(F.lit("claims "), F.col("claims").cast("string"), F.lit(", member-months "),
-                            F.col("member_months").cast("string"))
-    out["DQ012"] = dq_thin_cells(claims, enrollment, params).select(
-        F.concat_ws("|", "payer_id", "provider_org_id", F.col("year").cast("string")).alias("entity_id"),
-        cells_detail.alias("detail"),
-    )
-    out["DQ013"] = dq_volume_swings(claims, enrollment, params).select(
-        F.concat_ws("|", "payer_id", F.col("year").cast("string")).alias("entity_id"),
-        cells_detail.alias("detail"),
-    )
+        severity = F.create_map(*[F.lit(v) for r in own for v in (r.check_id, r.severity)])[F.col("check_id")]
+        rows = counts.unpivot("denominator", [r.check_id for r in own], "check_id", "issue_count")
+        rows = rows.withColumn("severity", severity).withColumn("dimension", F.lit(table))
+        out = out.unionByName(rows.withColumn("status", _status()).withColumn("affected_pct", _affected_pct())
+                              .withColumn("resolved_count", F.lit(0).cast("bigint")).select(SUMMARY_COLUMNS))
     return out
 
 
-def issue_detail(tables: Tables, params: Params = DEFAULT) -> DataFrame:
-    """Up to ``detail_rows_per_check`` detail rows per check, the first by entity id then detail.
+ISSUE_COLUMNS = ["check_id", "check_name", "severity", "entity_type", "entity_id", "detail"]
+
+
+def _hits(rows: DataFrame, entity_id: str, found: list[tuple[list[Column], Column, Column]]) -> DataFrame:
+    """One pass over ``rows``: an issue for each ``(labels, predicate, detail)`` whose predicate is true."""
+    names = ISSUE_COLUMNS[:4]
+    issues = [F.when(predicate, F.struct(*[c.alias(n) for c, n in zip(labels, names, strict=True)], detail.alias("detail")))
+              for labels, predicate, detail in found]
+    hit = F.explode(F.filter(F.array(*issues), lambda h: h.isNotNull())).alias("hit")
+    return rows.select(F.col(entity_id).alias("entity_id"), hit).select("hit.*", "entity_id").select(ISSUE_COLUMNS)
 
-    Each branch is an ordered ``limit`` (a distributed top-k), so no check's findings are ever
-    gathered on one task; the result keeps its columns when empty.
+
+def _labels(rule: Rule) -> list[Column]:
+    return [F.lit(v) for v in (rule.check_id, rule.check_name, rule.severity, rule.entity_type)]
+
+
+def table_issues(tables: Tables, params: Params = DEFAULT) -> list[DataFrame]:
+    """The flagged entities of each check that looks beyond single claims rows."""
+    claims, enrollment = tables.claims, tables.enrollment
+    counts = F.concat(F.lit("claims "), F.col("claims").cast("string"), F.lit(", member-months "),
+                      F.col("member_months").cast("string"))
+    found = [
+        (DQ001, dq_duplicates(claims), F.col("claim_id"),
+         F.concat(F.lit("claim_id on "), F.col("occurrences").cast("string"), F.lit(" rows"))),
+        (DQ008, dq_orphans(claims, enrollment), F.col("claim_id"),
+         F.concat(F.lit("member "), F.col("member_id"), F.lit(" not in enrollment"))),
+        (DQ009, dq_uncovered(claims, enrollment), F.col("claim_id"),
+         F.concat(F.lit("no enrollment in "), F.col("service_month"))),
+        (DQ010, dq_coverage_gaps(enrollment), F.col("member_id"),
+         F.concat(F.col("months").cast("string"), F.lit(" months enrolled over a "), F.col("span").cast("string"),
+                  F.lit("-month span"))),
+        (DQ012, dq_thin_cells(claims, enrollment, params),
+         F.concat_ws("|", "payer_id", "provider_org_id", F.col("year").cast("string")), counts),
+        (DQ013, dq_volume_swings(claims, enrollment, params),
+         F.concat_ws("|", "payer_id", F.col("year").cast("string")), counts),
+    ]
+    return [rows.select(*[c.alias(n) for c, n in zip([*_labels(rule), entity, detail], ISSUE_COLUMNS, strict=True)])
+            for rule, rows, entity, detail in found]
+
+
+def issue_detail(tables: Tables, params: Params = DEFAULT, rules: Sequence[UserRule] = ()) -> DataFrame:
+    """Up to ``detail_rows_per_check`` detail rows per check or user rule, the first by entity id then detail.
+
+    All rules on single rows share one pass over their table. Each task keeps only its own first rows
+    of a check before they meet, so no check's findings are gathered whole.
     """
-    n = params.detail_rows_per_check
-    details = issue_details(tables, params)
-    out = None
-    for rule in RULES:
-        d = details[rule.check_id]
-        top = d.orderBy(F.col("entity_id").asc_nulls_last(), F.col("detail").asc_nulls_last()).limit(n).select(
-            F.lit(rule.check_id).alias("check_id"), F.lit(rule.check_name).alias("check_name"),
-            F.lit(rule.severity).alias("severity"), F.lit(rule.entity_type).alias("entity_type"),
-            F.col("entity_id"), F.col("detail"),
-        )
-        out = top if out is None else out.unionByName(top)
-    return out
+    own = {"claims": [(_labels(r.rule), r.predicate(params), r.detail(params)) for r in ROW_RULES], "enrollment": []}
+    for r in rules:
+        entity = "claim" if r.table == "claims" else "member"
+        own[r.table].append(([F.lit(v) for v in (r.check_id, r.check_id, r.severity, entity)], F.expr(r.condition), F.lit(r.condition)))
+    found = [_hits(tables.claims, "claim_id", own["claims"]), *table_issues(tables, params)]
+    if own["enrollment"]:
+        found.append(_hits(tables.enrollment, "member_id", own["enrollment"]))
+    first = Window.partitionBy("check_id").orderBy(F.col("entity_id").asc_nulls_last(), F.col("detail").asc_nulls_last())
+    issues = reduce(DataFrame.unionByName, found).withColumn("place", F.row_number().over(first))
+    return issues.where(F.col("place") <= params.detail_rows_per_check).select(ISSUE_COLUMNS)
 
 
 def issue_rates(summary: DataFrame) -> DataFrame:

@@ -16,10 +16,13 @@ from pyspark.sql import functions as F
 
 from claimscope.functions.frames import merge_rows
 from claimscope.operators import quality
+from claimscope.operators.members import member_years
 from claimscope.params import DEFAULT, Params
 from claimscope.plans.catalog import published_claims
 from claimscope.plans.metric_tables import OUTPUT_NAMES, metric_tables
-from claimscope.plans.views import ADJUSTED, RAW, Facts, ViewBases, flagged_cells, normalize_view, view_bases
+from claimscope.plans.views import (
+    ADJUSTED, RAW, Facts, ViewBases, flagged_cells, normalize_view, pooled_facts, view_bases,
+)
 from claimscope.sources.schemas import CLAIM_COLUMNS
 from claimscope.sources.sinks import read_output, stage, write_outputs, write_table
 from claimscope.sources.tables import Tables
@@ -72,6 +75,13 @@ def write_metrics(
     return write_outputs(spark, {OUTPUT_NAMES[k]: v for k, v in frames.items()}, folder)
 
 
+def write_member_years(spark: SparkSession, tables: Tables, path: str, params: Params = DEFAULT) -> DataFrame:
+    """Write the member-year table divided by year, replacing an earlier run's; return the stored rows."""
+    rows = member_years(pooled_facts(tables, params, RAW).claims, tables.enrollment, params)
+    write_table(rows, path, partition_by=["year"])
+    return spark.read.schema(rows.schema).parquet(path).select(rows.columns)
+
+
 def validation_job(spark: SparkSession, tables: Tables, folder: str, params: Params = DEFAULT) -> DataFrame:
     """Run the 13 checks, write summary and detail, and return one row of counts."""
     write_validation(spark, tables, folder, params)

@@ -11,8 +11,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from claimscope.operators import cleaning, concentration, drivers, findings, growth, quality, submissions, transforms
+from claimscope.operators import (
+    cleaning, concentration, drivers, findings, growth, quality, submissions, transforms, trends,
+)
 from claimscope.params import DEFAULT
 from claimscope.plans import catalog, jobs
 from claimscope.plans.metric_tables import metric_tables as build_metric_tables
@@ -136,6 +139,24 @@ def quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.quality_scorecard(quality.validation_summary(t), t.claims)
 
 
+REVIEW_RULES = (
+    quality.UserRule("USR01", "claims", "HIGH", "claim_status = 'Denied' AND paid_amount > 0"),
+    quality.UserRule("USR02", "claims", "MEDIUM", "abs(allowed_amount - (paid_amount + member_cost_share)) > 0.01"),
+    quality.UserRule("USR03", "claims", "LOW", "datediff(received_date, service_date) > 365"),
+    quality.UserRule("USR04", "enrollment", "MEDIUM", "provider_org_id IS NULL"),
+)
+
+
+def custom_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 13 checks and four rules of a claims reviewer in one summary."""
+    return quality.custom_checks(_tables(spark, data_dir), REVIEW_RULES)
+
+
+def duplicate_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Likely cause of each repeated claim id and what it would double-count."""
+    return submissions.duplicate_review(_tables(spark, data_dir, "claims").claims)
+
+
 # --- cleaning ---------------------------------------------------------------------------------
 
 def dedupe_claims(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -263,6 +284,23 @@ def payer_provider_cagr(spark: SparkSession, data_dir: str) -> DataFrame:
     return growth.payer_provider_cagr(f.claims, f.enrollment)
 
 
+def rolling_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each payer's cost growth over rolling twelve-month periods."""
+    f = pooled_facts(_tables(spark, data_dir), DEFAULT, RAW)
+    return trends.rolling_growth(f.claims, f.enrollment)
+
+
+def continuous_cohort_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cost growth of the members covered throughout the measured years, beside that of all members."""
+    f = pooled_facts(_tables(spark, data_dir), DEFAULT, RAW)
+    return trends.continuous_cohort_growth(f.claims, f.enrollment)
+
+
+def completed_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each service month's spend so far and its estimate once late claims are in."""
+    return trends.completed_spend(pooled_facts(_tables(spark, data_dir), DEFAULT, RAW).claims)
+
+
 # --- drivers ------------------------------------------------------------------------------------
 
 def provider_category(spark: SparkSession, data_dir: str, view: str = ADJUSTED) -> DataFrame:
@@ -347,6 +385,14 @@ def gini(spark: SparkSession, data_dir: str) -> DataFrame:
     return concentration.gini(f.claims)
 
 
+def concentration_by_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gini coefficient of claimant spend per year, with and without payers of incomplete submissions."""
+    t = _tables(spark, data_dir)
+    raw, adjusted = (concentration.gini_by_period(pooled_facts(t, DEFAULT, v).claims).select(F.lit(v).alias("view"), "*")
+                     for v in (RAW, ADJUSTED))
+    return raw.unionByName(adjusted)
+
+
 def lorenz_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Lorenz curve at the 95th member percentile and the top-spender shares (unadjusted)."""
     f = pooled_facts(_tables(spark, data_dir), DEFAULT, RAW)
@@ -463,6 +509,11 @@ def batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.batch_job(spark, t, _out(spark, "batch_job"))
 
 
+def member_year_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every member's coverage and spend per year, divided by year; return the written rows."""
+    return jobs.write_member_years(spark, _tables(spark, data_dir), _out(spark, "member_years"))
+
+
 def publish_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the five SQL tables (written, analytic claims partitioned by year)."""
     t = _tables(spark, data_dir, "claims", "enrollment", "payer", "provider_org", "service_category")
