@@ -1,24 +1,25 @@
 """Table transforms for preparing enrollment, projecting cost and exercising validation at scale.
 
 Random choices are seeded hashes of row keys (``seeded_unit``), so a transform gives the same
-rows on every run and under any partitioning. Fixed-size picks use the exact distributed rank.
+rows on every run and under any partitioning. Fixed-size picks rank only the few rows around the cutoff.
 """
 
 from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from claimscope.functions.exprs import month_ordinal, ordinal_label, seeded_unit
 from claimscope.functions.frames import merge_rows, with_totals
 from claimscope.operators.cleaning import enrolled_claims
-from claimscope.operators.ranking import ranked_rows
 from claimscope.params import DEFAULT, Params
 from claimscope.sources.schemas import MONEY
 
+DRAW_BINS = 1 << 16
+
 # Line of business of each payer type.
 LINE_OF_BUSINESS = {"Commercial": "Commercial", "Medicaid": "Medicaid", "Medicare": "Medicare Advantage"}
 
@@ -153,11 +154,20 @@ def high_cost_members(claims: DataFrame, params: Params = DEFAULT) -> DataFrame:
 
 
 def pick_members(members: DataFrame, how_many: Column, seed: int, salt: str) -> DataFrame:
-    """Exactly ``how_many`` members (a one-row expression over ``members``), chosen by seeded hash."""
-    m = members.select("member_id").distinct().withColumn("u", seeded_unit("member_id", seed, salt))
-    ranked = ranked_rows(m.withColumn("_p", F.lit(0)), ["_p"], "u", "member_id")
-    k = members.select("member_id").distinct().agg(how_many.alias("k"))
-    return with_totals(ranked, k).where(F.col("rank") <= F.col("k")).select("member_id")
+    """Exactly ``how_many`` members (a one-row expression over ``members``), chosen by seeded hash.
+
+    The draws are counted in ``DRAW_BINS`` even bins. Bins below the cutoff are taken whole; only the
+    members of the bin that it falls in are ranked.
+    """
+    drawn = members.select("member_id").distinct().withColumn("u", seeded_unit("member_id", seed, salt))
+    drawn = drawn.withColumn("bin", F.floor(F.col("u") * DRAW_BINS))
+    upto = F.sum("n").over(Window.orderBy("bin"))  # at most DRAW_BINS rows
+    bins = drawn.groupBy("bin").agg(F.count(F.lit(1)).alias("n")).select("bin", (upto - F.col("n")).alias("before"), upto.alias("upto"))
+    bins = with_totals(bins, drawn.agg(how_many.alias("k"))).where("before < k")
+    met = drawn.join(F.broadcast(bins), "bin")
+    place = F.col("before") + F.row_number().over(Window.partitionBy("bin").orderBy("u", "member_id"))
+    cutoff = met.where("upto > k").withColumn("place", place).where("place <= k")
+    return met.where("upto <= k").select("member_id").unionByName(cutoff.select("member_id"))
 
 
 def sample_cohort(enrollment: DataFrame, fraction: float = 0.02, seed: int = 7) -> DataFrame:

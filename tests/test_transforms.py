@@ -12,6 +12,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from claimscope.functions.exprs import seeded_unit
 from claimscope.operators import quality, transforms
 from claimscope.sources.tables import load_tables
 
@@ -138,3 +139,11 @@ def test_split_cost_share_invariants(spark):
     assert out["2"].member_cost_share == Decimal("0.33")
     assert out["3"].paid_amount == 0 and out["3"].member_cost_share == Decimal("10.00")
     assert out["4"].paid_amount is None and out["5"].member_cost_share is None
+
+
+def test_pick_members_takes_the_smallest_draws(spark):
+    members = spark.range(20_000).select(F.concat(F.lit("M"), F.col("id")).alias("member_id"))
+    order = [r.member_id for r in members.orderBy(seeded_unit("member_id", 5, "s"), "member_id").collect()]
+    for n in (0, 1, 7_777, 20_000):
+        picked = transforms.pick_members(members.union(members), F.least(F.count(F.lit(1)), F.lit(n)), 5, "s").collect()
+        assert sorted(r.member_id for r in picked) == sorted(order[:n])
