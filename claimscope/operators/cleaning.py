@@ -25,6 +25,11 @@ def carried_columns(df: DataFrame) -> list[str]:
     return [c for c in CLAIM_COLUMNS if c in df.columns]
 
 
+def _copy_order(columns: list[str]) -> list[str]:
+    """The columns that order the copies of a claim: its batch, then the others in table order."""
+    return [c for c in columns if c == "batch_id"] + [c for c in columns if c not in ("claim_id", "batch_id")]
+
+
 def dedupe_claims(claims: DataFrame) -> DataFrame:
     """Keep one row per ``claim_id``: the first submitted copy.
 
@@ -35,13 +40,26 @@ def dedupe_claims(claims: DataFrame) -> DataFrame:
     minimum combines map-side, so a claim_id repeated millions of times is reduced inside each
     input partition before the shuffle and never lands whole on one task.
     """
-    order = [c for c in claims.columns if c not in ("claim_id", "batch_id")]
-    key = (["batch_id"] if "batch_id" in claims.columns else []) + order
-    first = claims.groupBy("claim_id").agg(F.min(F.struct(*[F.col(c) for c in key])).alias("first"))
+    key = _copy_order(claims.columns)
+    first = claims.groupBy("claim_id").agg(F.min(F.struct(*key)).alias("first"))
     out = first.select("claim_id", *[F.col(f"first.{c}").alias(c) for c in key])
     return out.select(carried_columns(out))
 
 
+def first_copies(claims: DataFrame, subsets: list[str]) -> DataFrame:
+    """``dedupe_claims`` within each of several subsets of the rows, from one shuffle.
+
+    ``subsets`` names boolean columns of ``claims``, each telling which rows a subset holds. A copy that comes
+    first in any of them is one row of the result, where the same columns tell in which ones it does.
+    """
+    key = _copy_order([c for c in claims.columns if c not in subsets])
+    firsts = claims.groupBy("claim_id").agg(*[F.min(F.when(F.col(s), F.struct(*key))).alias(s) for s in subsets])
+    copies = firsts.select("claim_id", *subsets, F.explode(F.array_distinct(F.array(*subsets))).alias("copy"))
+    out = copies.where("copy is not null").select(
+        "claim_id", *[F.col(f"copy.{c}").alias(c) for c in key], *[F.col(s).eqNullSafe(F.col("copy")).alias(s) for s in subsets])
+    return out.select(*carried_columns(out), *subsets)
+
+
 def in_window(claims: DataFrame, params: Params = DEFAULT) -> DataFrame:
     """Keep claims served from 1 January of the first year to 31 December of the last; null dates go."""
     lo = F.lit(params.window_start).cast("date")
@@ -90,28 +108,33 @@ def analytic_claims(claims: DataFrame, enrollment: DataFrame, params: Params = D
     return label_claims(enrolled_claims(base, enrollment))
 
 
-def _without(facts: DataFrame, flagged: DataFrame, hit: Column) -> DataFrame:
-    """Drop the rows that ``hit`` finds in the one-row ``flagged``; an undecided row stays."""
-    return with_totals(facts, flagged).where(~F.coalesce(hit, F.lit(False))).select(facts.columns)
+COMPLETE_PAYER = "_complete_payer"
+COMPLETE_YEAR = "_complete_year"
 
 
-def without_payer_years(claims: DataFrame, enrollment: DataFrame, cells: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Remove flagged ``(payer_id, year)`` cells from both facts.
+def mark_complete(facts: DataFrame, cells: DataFrame, year: Column) -> DataFrame:
+    """``facts`` with two marks: no year of the row's payer is flagged, and its own payer-year is not.
 
-    Claims match on their service year; claims with a null payer or date never match and stay. The
-    cells, at most one per payer and year, are gathered into one row, so neither fact is shuffled.
+    Rows without a payer have both marks, rows without a year the second. The flagged ``(payer_id, year)``
+    cells, at most one per payer and year, are gathered into one row, so the facts are not shuffled.
     """
-    cell = lambda year: F.concat_ws("|", "payer_id", year.cast("string"))
-    flagged = cells.agg(F.collect_set(cell(F.col("year"))).alias("_flagged"))
-    known = lambda year: F.col("payer_id").isNotNull() & year.isNotNull() & F.array_contains("_flagged", cell(year))
-    return _without(claims, flagged, known(F.year("service_date"))), _without(enrollment, flagged, known(F.col("year")))
+    cell = lambda y: F.when(F.col("payer_id").isNotNull() & y.isNotNull(), F.concat_ws("|", "payer_id", y.cast("string")))
+    flagged = cells.agg(F.collect_set("payer_id").alias("_payers"), F.collect_set(cell(F.col("year"))).alias("_cells"))
+    unlisted = lambda listed, value: ~F.coalesce(F.array_contains(listed, value), F.lit(False))
+    return with_totals(facts, flagged).select(
+        *facts.columns, unlisted("_payers", F.col("payer_id")).alias(COMPLETE_PAYER), unlisted("_cells", cell(year)).alias(COMPLETE_YEAR))
 
 
-def without_payers(claims: DataFrame, enrollment: DataFrame, cells: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Remove every payer that has a flagged year from both facts, in all years.
+def _complete(claims: DataFrame, enrollment: DataFrame, cells: DataFrame, mark: str) -> tuple[DataFrame, DataFrame]:
+    return (mark_complete(claims, cells, F.year("service_date")).where(mark).select(claims.columns),
+            mark_complete(enrollment, cells, F.col("year")).where(mark).select(enrollment.columns))
 
-    Claims with a null payer stay. The payers are gathered into one row, so neither fact is shuffled.
-    """
-    flagged = cells.agg(F.collect_set("payer_id").alias("_flagged"))
-    hit = F.array_contains("_flagged", F.col("payer_id"))
-    return _without(claims, flagged, hit), _without(enrollment, flagged, hit)
+
+def without_payer_years(claims: DataFrame, enrollment: DataFrame, cells: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Remove flagged ``(payer_id, year)`` cells from both facts; claims match on their service year."""
+    return _complete(claims, enrollment, cells, COMPLETE_YEAR)
+
+
+def without_payers(claims: DataFrame, enrollment: DataFrame, cells: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Remove every payer that has a flagged year from both facts, in all years."""
+    return _complete(claims, enrollment, cells, COMPLETE_PAYER)

@@ -9,6 +9,7 @@ cleaning plan runs once and a lost executor recomputes from files, not from the
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,10 +22,10 @@ from claimscope.params import DEFAULT, Params
 from claimscope.plans.catalog import published_claims
 from claimscope.plans.metric_tables import OUTPUT_NAMES, metric_tables
 from claimscope.plans.views import (
-    ADJUSTED, RAW, Facts, ViewBases, flagged_cells, normalize_view, pooled_facts, view_bases,
+    ADJUSTED, RAW, Facts, ViewBases, bases_from_marked, flagged_cells, marked_claims, normalize_view, pooled_facts,
 )
 from claimscope.sources.schemas import CLAIM_COLUMNS
-from claimscope.sources.sinks import read_output, stage, write_outputs, write_table
+from claimscope.sources.sinks import read_output, staging, write_outputs, write_table
 from claimscope.sources.tables import Tables
 
 VALIDATION_OUTPUTS = ("validation_summary", "data_quality_issues")
@@ -47,34 +48,27 @@ def write_validation(spark: SparkSession, tables: Tables, folder: str, params: P
     return write_outputs(spark, frames, folder)
 
 
-def stored_bases(spark: SparkSession, tables: Tables, folder: str, params: Params = DEFAULT, view: str = RAW) -> ViewBases:
-    """The bases of one view with their claims (and flags) computed once and stored under ``folder``.
-
-    The six tables then read the cleaned claims from files: the dedupe shuffle and the
-    enrollment joins run once per base, not once per table.
-    """
-    view = normalize_view(view)
-    cells = None
-    if view == ADJUSTED:
-        cells = stage(spark, flagged_cells(tables, params), folder, "flagged_payer_years")
-    bases = view_bases(tables, params, view, cells)
-    pooled = Facts(stage(spark, bases.pooled.claims, folder, f"analytic_claims_{view}"), bases.pooled.enrollment)
-    if view == RAW:
-        return ViewBases(pooled, pooled, None)
-    payer = Facts(stage(spark, bases.payer.claims, folder, "payer_year_claims"), bases.payer.enrollment)
-    return ViewBases(pooled, payer, cells)
-
-
 def write_metrics(
     spark: SparkSession, tables: Tables, folder: str, params: Params = DEFAULT, view: str = RAW,
     bases: ViewBases | None = None,
 ) -> DataFrame:
     """Write the six metric tables of one view under their output names."""
-    bases = bases or stored_bases(spark, tables, folder, params, view)
+    if bases is None:
+        with staging(spark, folder) as store:
+            return write_metrics(spark, tables, folder, params, view, stored_bases(tables, store, params)[normalize_view(view)])
     frames = metric_tables(tables, params, view, bases)
     return write_outputs(spark, {OUTPUT_NAMES[k]: v for k, v in frames.items()}, folder)
 
 
+def stored_bases(tables: Tables, store: Callable[[DataFrame, str], DataFrame], params: Params = DEFAULT) -> dict[str, ViewBases]:
+    """The bases of both views over stored claims: one read, one dedupe and one enrollment join for all tables.
+
+    Which payer-years count as incomplete has to be known first; that takes a scan of three claims columns.
+    """
+    cells = store(flagged_cells(tables, params), "flagged_payer_years")
+    return bases_from_marked(tables, store(marked_claims(tables, params, cells), "analytic_claims"), cells)
+
+
 def write_member_years(spark: SparkSession, tables: Tables, path: str, params: Params = DEFAULT) -> DataFrame:
     """Write the member-year table divided by year, replacing an earlier run's; return the stored rows."""
     rows = member_years(pooled_facts(tables, params, RAW).claims, tables.enrollment, params)
@@ -97,17 +91,13 @@ def validation_job(spark: SparkSession, tables: Tables, folder: str, params: Par
 
 
 def metric_tables_job(spark: SparkSession, tables: Tables, folder: str, params: Params = DEFAULT) -> DataFrame:
-    """Compute both views; write the unadjusted six to ``folder`` and the adjusted six to
-    ``folder/adjusted`` for the findings. Returns ``(view, output_name, row_count)``.
-
-    The two views share nothing but the raw inputs, so they are built side by side.
-    """
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        raw_job = pool.submit(write_metrics, spark, tables, folder, params, RAW)
-        adjusted_job = pool.submit(write_metrics, spark, tables, os.path.join(folder, ADJUSTED), params, ADJUSTED)
-        raw = raw_job.result().withColumn("view", F.lit("raw"))
-        adjusted = adjusted_job.result().withColumn("view", F.lit(ADJUSTED))
-    return raw.unionByName(adjusted).select("view", "output_name", "row_count")
+    """Compute both views from one read of the claims; write the unadjusted six to ``folder`` and the adjusted
+    six to ``folder/adjusted`` for the findings. Returns ``(view, output_name, row_count)``."""
+    with staging(spark, folder) as store:
+        bases = stored_bases(tables, store, params)
+        raw = write_metrics(spark, tables, folder, params, RAW, bases[RAW])
+        adjusted = write_metrics(spark, tables, os.path.join(folder, ADJUSTED), params, ADJUSTED, bases[ADJUSTED])
+    return raw.select(F.lit(RAW).alias("view"), "*").unionByName(adjusted.select(F.lit(ADJUSTED).alias("view"), "*"))
 
 
 def batch_job(spark: SparkSession, tables: Tables, folder: str, params: Params = DEFAULT) -> DataFrame:

@@ -12,14 +12,19 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from claimscope.operators.cleaning import analytic_claims, without_payer_years, without_payers
+from claimscope.operators.cleaning import (
+    COMPLETE_PAYER, COMPLETE_YEAR, analytic_claims, first_copies, in_window, label_claims, mark_complete, valid_amounts,
+    without_payer_years, without_payers,
+)
 from claimscope.operators.quality import flagged_payer_years
 from claimscope.params import DEFAULT, Params
 from claimscope.sources.tables import Tables
 
 RAW = "raw"
 ADJUSTED = "adjusted"
+SUBMITTED = "_submitted"
 VIEWS = (RAW, ADJUSTED)
 
 
@@ -81,3 +86,27 @@ def payer_year_facts(tables: Tables, params: Params = DEFAULT, view: str = RAW,
     cells = flagged_cells(tables, params) if cells is None else cells
     c, e = without_payer_years(tables.claims, tables.enrollment, cells)
     return Facts(analytic_claims(c, e, params), e)
+
+
+def marked_claims(tables: Tables, params: Params, cells: DataFrame) -> DataFrame:
+    """The analytic claims of every base of both views, read and deduplicated once.
+
+    Copies of a claim can name different payers, and a member can be enrolled with several, so a base may
+    keep another copy or miss a claim that the others have. Three marks tell which bases hold a row.
+    """
+    marks = [SUBMITTED, COMPLETE_PAYER, COMPLETE_YEAR]
+    claims = mark_complete(tables.claims, cells, F.year("service_date")).withColumn(SUBMITTED, F.lit(True))
+    members = mark_complete(tables.enrollment, cells, F.col("year")).withColumn(SUBMITTED, F.lit(True))
+    members = members.groupBy("member_id").agg(*[F.bool_or(m).alias(f"{m}_member") for m in marks])
+    kept = valid_amounts(in_window(first_copies(claims, marks), params), params).join(members, "member_id")
+    return label_claims(kept.withColumns({m: F.col(m) & F.col(f"{m}_member") for m in marks}).drop(*[f"{m}_member" for m in marks]))
+
+
+def bases_from_marked(tables: Tables, marked: DataFrame, cells: DataFrame) -> dict[str, ViewBases]:
+    """The bases of both views over the rows of ``marked_claims``."""
+    claims = {m: marked.where(m).drop(SUBMITTED, COMPLETE_PAYER, COMPLETE_YEAR) for m in (SUBMITTED, COMPLETE_PAYER, COMPLETE_YEAR)}
+    enrollment = mark_complete(tables.enrollment, cells, F.col("year"))
+    complete = lambda m: Facts(claims[m], enrollment.where(m).select(tables.enrollment.columns))
+    submitted = Facts(claims[SUBMITTED], tables.enrollment)
+    return {RAW: ViewBases(submitted, submitted, None),
+            ADJUSTED: ViewBases(complete(COMPLETE_PAYER), complete(COMPLETE_YEAR), cells)}

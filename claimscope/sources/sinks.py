@@ -10,7 +10,10 @@ from __future__ import annotations
 
 import os
 import tempfile
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -76,16 +79,23 @@ def read_output(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFra
     return r.load(path)
 
 
-def stage(spark: SparkSession, df: DataFrame, folder: str, name: str,
-          partition_by: list[str] | None = None) -> DataFrame:
-    """Compute ``df`` once into ``folder/_staging/<name>`` and return a frame over the stored rows.
+@contextmanager
+def staging(spark: SparkSession, folder: str) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Gives a function that stores a frame under a name and returns a frame over the stored rows.
 
-    Several outputs built on one base then read the base from files instead of each re-running
-    its plan, and a lost executor recomputes from those files rather than from the raw inputs.
+    Several outputs built on one base then read it from files instead of each re-running its plan, and a lost
+    executor recomputes from those files. They lie in a new folder below ``folder``, deleted at the end.
     """
-    path = os.path.join(folder, "_staging", name)
-    write_table(df, path, partition_by=partition_by)
-    return read_output(spark, path).select(df.columns)
+    path = os.path.join(folder, f"_staging-{uuid4().hex}")
+
+    def store(df: DataFrame, name: str) -> DataFrame:
+        return spark.read.schema(df.schema).parquet(write_table(df, os.path.join(path, name)))
+
+    try:
+        yield store
+    finally:
+        made = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        made.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(made, True)
 
 
 def write_outputs(
