@@ -8,8 +8,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimscope.functions.exprs import SUM_MONEY, capped, decimal_sum, growth, month_ordinal, ordinal_label, ratio
-from claimscope.operators.growth import program_summary
+from claimscope.functions.exprs import (
+    SUM_MONEY, capped, decimal_sum, growth, month_label, month_ordinal, ordinal_label, ratio,
+)
+from claimscope.operators.cleaning import enrolled_claims, first_copies, in_window, label_claims, valid_amounts
+from claimscope.operators.growth import cost_growth, program_summary
 from claimscope.params import DEFAULT, Params
 
 
@@ -104,3 +107,69 @@ def completed_spend(claims: DataFrame, params: Params = DEFAULT) -> DataFrame:
         F.coalesce("completion_factor", F.lit(1.0)).alias("completion_factor"), money("actual").alias("actual"))
     estimated = F.col("reported").cast("double") * F.col("completion_factor")
     return rows.select("service_month", "age", "reported", "completion_factor", estimated.alias("estimated"), "actual")
+
+
+def restated_growth(claims: DataFrame, claim_batch: DataFrame, enrollment: DataFrame, params: Params = DEFAULT) -> DataFrame:
+    """Per payer and year: cost growth as published on 1 April of the next year, and as all claims show it now.
+
+    A publication knows the claims rows whose batch was loaded before its day; rows of an unknown batch count
+    as loaded. Of a repeated claim each publication sees the first copy it knows, so one pass keeps the first
+    copy per publication. ``late_rows`` counts the rows loaded on or after the day of publication.
+    """
+    now = 0
+    editions = {now: "_all", **{y: f"_known_{y}" for y in sorted(params.years)}}
+    loaded = claim_batch.groupBy("batch_id").agg(F.min("loaded_at").alias("_loaded_at"))
+    known = {name: F.coalesce(F.col("_loaded_at") < F.lit(f"{y + 1}-04-01").cast("timestamp"), F.lit(True))
+             for y, name in editions.items() if y != now}
+    rows = claims.join(loaded, "batch_id", "left").withColumns({"_all": F.lit(True), **known}).select(*claims.columns, *editions.values())
+    edition = lambda y: F.explode(y).alias("edition")
+    clean = label_claims(enrolled_claims(valid_amounts(in_window(first_copies(rows, list(editions.values())), params), params), enrollment))
+    seen = F.filter(F.array(*[F.when(F.col(name), F.lit(y)) for y, name in editions.items()]), lambda y: y.isNotNull())
+    figures = cost_growth(
+        clean.select("*", edition(seen)), enrollment.select("*", edition(F.array(*map(F.lit, editions)))), ["edition", "payer_id"], params)
+
+    def columns(prefix: str) -> list[Column]:
+        return [F.col("truncated_pmpm").alias(f"{prefix}_pmpm"), F.col("yoy_growth").alias(f"{prefix}_growth"),
+                F.col("exceeds_target").alias(f"{prefix}_exceeds")]
+
+    published = figures.where("edition = year").select("payer_id", "year", *columns("published"))
+    restated = figures.where(F.col("edition") == now).select("payer_id", "year", *columns("restated"))
+    year = F.year("service_date")
+    in_time = F.coalesce(*[F.when(year == y, F.col(name)) for y, name in editions.items() if y != now])
+    late = rows.groupBy("payer_id", year.alias("year")).agg(F.count_if(~in_time).alias("late_rows"))
+    exceeds = lambda prefix: F.coalesce(F.col(f"{prefix}_exceeds"), F.lit(False))
+    return published.join(restated, ["payer_id", "year"], "full").join(late, ["payer_id", "year"], "left").select(
+        "payer_id", "year", "published_pmpm", "restated_pmpm", "published_growth", "restated_growth",
+        F.coalesce("late_rows", F.lit(0)).cast("bigint").alias("late_rows"),
+        (exceeds("published") != exceeds("restated")).alias("standing_changed"))
+
+
+def risk_adjusted_growth(claims: DataFrame, enrollment: DataFrame, params: Params = DEFAULT) -> DataFrame:
+    """Per provider and year: truncated PMPM against what its members' age and coverage would lead to.
+
+    A claim counts for the provider and segment (age band with line of business) of its member's enrollment in
+    the month of service; of several such rows, the smallest. The expected PMPM applies the year's rate of each
+    segment to the provider's member-months. Claims are added up per member and month before they meet
+    enrollment; all that follows runs on one row per provider, year and segment.
+    """
+    cell = ["provider_org_id", "year", "age_band", "line_of_business"]
+    columns = [c for c in enrollment.columns if c not in ("member_id", "enrollment_month")]
+    months = enrollment.groupBy("member_id", "enrollment_month").agg(F.min(F.struct(*columns)).alias("attributed"))
+    spent = claims.groupBy("member_id", month_label("service_date").alias("enrollment_month")).agg(
+        decimal_sum(capped("allowed_amount", params.truncation)).alias("spend"))
+    spent = spent.join(months, ["member_id", "enrollment_month"]).select(*[f"attributed.{c}" for c in cell], "spend", F.lit(0).alias("n"))
+    covered = enrollment.select(*cell, F.lit(0).cast(SUM_MONEY).alias("spend"), F.lit(1).alias("n"))
+    cells = spent.unionByName(covered).where("year is not null").groupBy(*cell).agg(
+        decimal_sum("spend").alias("spend"), F.sum("n").alias("n"))
+    over = lambda *keys: Window.partitionBy(*keys)
+    rate = lambda w: ratio(F.sum("spend").over(w), F.sum("n").over(w))
+    rates = cells.withColumn("segment_pmpm", rate(over("year", "age_band", "line_of_business"))).withColumn("year_pmpm", rate(over("year")))
+    providers = rates.where("provider_org_id is not null").groupBy("provider_org_id", "year").agg(
+        F.sum("n").alias("member_months"), ratio(F.sum("spend"), F.sum("n")).alias("pmpm"),
+        ratio(F.sum(F.col("segment_pmpm") * F.col("n")), F.sum("n")).alias("expected_pmpm"), F.max("year_pmpm").alias("year_pmpm"))
+    providers = providers.withColumn("risk_score", ratio("expected_pmpm", "year_pmpm")).withColumn(
+        "adjusted_pmpm", ratio("pmpm", "risk_score"))
+    earlier = F.lag("adjusted_pmpm").over(over("provider_org_id").orderBy("year"))
+    return providers.withColumn("adjusted_growth", growth("adjusted_pmpm", earlier)).select(
+        "provider_org_id", "year", "member_months", "pmpm", "expected_pmpm", "risk_score", "adjusted_pmpm", "adjusted_growth",
+        F.coalesce(F.col("adjusted_growth") > params.target_growth_rate, F.lit(False)).alias("exceeds_target"))

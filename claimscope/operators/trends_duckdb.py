@@ -3,8 +3,8 @@ by the tests to cross-check the Spark plans. Default parameters: years 2021-2023
 
 from __future__ import annotations
 
-from claimscope.operators.cleaning_duckdb import COPY_ORDER, pooled_facts, raw_facts
-from claimscope.operators.growth_duckdb import program_summary_sql
+from claimscope.operators.cleaning_duckdb import COPY_ORDER, analytic_cte, pooled_facts, raw_facts
+from claimscope.operators.growth_duckdb import cost_growth_sql, program_summary_sql
 from claimscope.operators.quality_duckdb import CHECK_COUNTS_CTE
 
 ROLLING_PAYER_GROWTH = f"""
@@ -163,3 +163,73 @@ SELECT check_id, dimension, severity,
        issue_count, denominator, coalesce(round_even(CAST(issue_count * 100 AS DOUBLE) / nullif(denominator, 0), 4), 0.0), 0
 FROM own
 """
+
+
+def _growth_as_of(year: int | None) -> str:
+    """Payer growth on the claims rows loaded before 1 April after ``year``; on all rows without a year."""
+    late = f"SELECT batch_id FROM claim_batch GROUP BY batch_id HAVING min(loaded_at) >= TIMESTAMP '{year + 1}-04-01'" if year else "SELECT -1"
+    facts = f"""fact_claims AS (SELECT * FROM claims WHERE batch_id IS NULL OR batch_id NOT IN ({late})),
+fact_enrollment AS (SELECT * FROM enrollment),{analytic_cte("fact_claims", "fact_enrollment")}"""
+    only = f"WHERE year = {year}" if year else ""
+    return f"({cost_growth_sql(facts, ['payer_id'])} SELECT payer_id, year, truncated_pmpm, yoy_growth, exceeds_target FROM cost_growth {only})"
+
+
+PUBLISHED_AND_RESTATED_GROWTH = f"""
+WITH published AS ({" UNION ALL ".join(f"SELECT * FROM {_growth_as_of(y)}" for y in (2021, 2022, 2023))}),
+restated AS (SELECT * FROM {_growth_as_of(None)}),
+loaded AS (SELECT batch_id, min(loaded_at) AS loaded_at FROM claim_batch GROUP BY batch_id),
+late AS (
+    SELECT c.payer_id, year(service_date) AS year, count(*) AS late_rows FROM claims c JOIN loaded USING (batch_id)
+    WHERE loaded_at >= make_timestamp(year(service_date) + 1, 4, 1, 0, 0, 0) GROUP BY ALL
+)
+SELECT payer_id, CAST(year AS INTEGER) AS year, p.truncated_pmpm AS published_pmpm, r.truncated_pmpm AS restated_pmpm,
+       p.yoy_growth AS published_growth, r.yoy_growth AS restated_growth, coalesce(late_rows, 0) AS late_rows,
+       coalesce(p.exceeds_target, false) <> coalesce(r.exceeds_target, false) AS standing_changed
+FROM published p FULL JOIN restated r USING (payer_id, year) LEFT JOIN late USING (payer_id, year)
+"""
+
+RISK_ADJUSTED_PROVIDER_GROWTH = f"""
+WITH {raw_facts()},
+attributed AS (
+    SELECT * FROM enrollment QUALIFY row_number() OVER (PARTITION BY member_id, enrollment_month ORDER BY
+        payer_id NULLS FIRST, provider_org_id NULLS FIRST, year NULLS FIRST, age_band NULLS FIRST,
+        region NULLS FIRST, line_of_business NULLS FIRST) = 1
+),
+spent AS (
+    SELECT e.provider_org_id, e.year, concat_ws('/', coalesce(e.age_band, '?'), coalesce(e.line_of_business, '?')) AS segment,
+           least(a.allowed_amount, 50000) AS x
+    FROM analytic a JOIN attributed e ON a.member_id = e.member_id AND strftime(a.service_date, '%Y-%m') = e.enrollment_month
+),
+months AS (
+    SELECT provider_org_id, year, concat_ws('/', coalesce(age_band, '?'), coalesce(line_of_business, '?')) AS segment
+    FROM enrollment WHERE year IS NOT NULL
+),
+rates AS (
+    SELECT m.year, m.segment, CAST(coalesce(x, 0) AS DOUBLE) / n AS rate
+    FROM (SELECT year, segment, count(*) AS n FROM months GROUP BY ALL) m
+    LEFT JOIN (SELECT year, segment, sum(x) AS x FROM spent GROUP BY ALL) s ON s.year = m.year AND s.segment = m.segment
+),
+program AS (
+    SELECT year, CAST(coalesce((SELECT sum(x) FROM spent s WHERE s.year = m.year), 0) AS DOUBLE) / count(*) AS overall
+    FROM months m GROUP BY year
+),
+expected AS (
+    SELECT provider_org_id, year, count(*) AS member_months, avg(rate) AS expected_pmpm
+    FROM months JOIN rates USING (year, segment) WHERE provider_org_id IS NOT NULL GROUP BY ALL
+),
+adjusted AS (
+    SELECT e.provider_org_id, e.year, member_months, CAST(coalesce(x, 0) AS DOUBLE) / member_months AS pmpm, expected_pmpm,
+           expected_pmpm / nullif(overall, 0) AS risk_score
+    FROM expected e JOIN program USING (year)
+    LEFT JOIN (SELECT provider_org_id, year, sum(x) AS x FROM spent GROUP BY ALL) s
+        ON s.provider_org_id = e.provider_org_id AND s.year = e.year
+),
+series AS (SELECT *, pmpm / nullif(risk_score, 0) AS adjusted_pmpm FROM adjusted),
+grown AS (
+    SELECT *, adjusted_pmpm / nullif(lag(adjusted_pmpm) OVER (PARTITION BY provider_org_id ORDER BY year), 0) - 1 AS adjusted_growth
+    FROM series
+)
+SELECT provider_org_id, year, member_months, pmpm, expected_pmpm, risk_score, adjusted_pmpm, adjusted_growth,
+       coalesce(adjusted_growth > 0.034, false) AS exceeds_target
+FROM grown
+"""

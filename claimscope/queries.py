@@ -301,6 +301,18 @@ def completed_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.completed_spend(pooled_facts(_tables(spark, data_dir), DEFAULT, RAW).claims)
 
 
+def restated_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each payer's growth as first published beside the growth that all claims show now."""
+    t = _tables(spark, data_dir, "claims", "claim_batch", "enrollment")
+    return trends.restated_growth(t.claims, t.claim_batch, t.enrollment)
+
+
+def risk_adjusted_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each provider's cost growth after adjusting for the age and coverage mix of its members."""
+    f = pooled_facts(_tables(spark, data_dir), DEFAULT, RAW)
+    return trends.risk_adjusted_growth(f.claims, f.enrollment)
+
+
 # --- drivers ------------------------------------------------------------------------------------
 
 def provider_category(spark: SparkSession, data_dir: str, view: str = ADJUSTED) -> DataFrame:
