@@ -10,7 +10,8 @@ that occur twice. Texts are compared by 64-bit hashes of the strings in question
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -27,24 +28,25 @@ BYTES = np.random.default_rng(3).integers(1, 2**63, 256, np.uint64)
 SPANS = "text_key long, start long, stop long"
 
 
-def suffix_array(symbols: list[int]) -> list[int]:
+def suffix_array(symbols: Sequence[int]) -> array:
     """Order of the suffixes; the last symbol must be the smallest and occur once.
 
     Groups of suffixes with a common prefix are taken from the highest down. Each suffix finds the last
     one before it in a lower group; those found, most often found first, move to new groups just above
     their old ones. In the end a group holds the suffixes with one Lyndon prefix, and the order follows
     from left to right: each placed suffix places the one before it and whatever that one points to.
+    All tables are arrays of 32-bit numbers, as one common core can bring a million symbols to one task.
     """
     n = len(symbols)
-    order = sorted(range(n), key=symbols.__getitem__)
-    where, group, size = [0] * n, [0] * n, [0] * n
+    order = array("i", np.argsort(symbols, kind="stable").astype(np.int32).tobytes())
+    where, group, size = (array("i", [0]) * n for _ in range(3))
     start = 0
     for at, i in enumerate(order):
         if symbols[i] != symbols[order[start]]:
             start = at
         where[i], group[i] = at, start
         size[start] += 1
-    lower, stop = [-1] * n, n
+    lower, stop = array("i", [-1]) * n, n
     while stop:
         start = group[order[stop - 1]]
         pointed: dict[int, int] = {}
@@ -72,7 +74,7 @@ def suffix_array(symbols: list[int]) -> list[int]:
             size[old] -= len(moved)
             size[new] = len(moved)
         stop = start
-    result, free, placed = [-1] * n, list(range(n)), [False] * n
+    result, free, placed = array("i", [-1]) * n, array("i", range(n)), bytearray(n)
     result[0], placed[n - 1] = n - 1, True
     for at in range(n):
         i = result[at] - 1
@@ -180,7 +182,7 @@ def repeated_windows(core: np.ndarray, before: np.ndarray, after: np.ndarray) ->
         symbols[:, k], symbols[:, CELL + k] = (before >> shift & 255) + 2, (after >> shift & 255) + 2
     symbols[:, CELL - 1] = np.cumsum(np.concatenate([[0], np.diff(core) != 0])) + 258
     flat = np.concatenate([symbols.ravel(), [0]])
-    order = np.array(suffix_array(flat.tolist()))
+    order = np.array(suffix_array(array("q", flat.tobytes())), np.int64)
     order = order[order % row < CELL]
     order = order[order < len(core) * row]
     runs = flat[order[:, None] + np.arange(CELL)]

@@ -135,7 +135,7 @@ def test_suffix_array_sorts_suffixes():
     draw = random.Random(1)
     for _ in range(500):
         symbols = [draw.randint(1, draw.choice((1, 2, 5))) for _ in range(draw.randint(0, 40))] + [0]
-        assert suffixes.suffix_array(symbols) == sorted(range(len(symbols)), key=lambda i: symbols[i:])
+        assert list(suffixes.suffix_array(symbols)) == sorted(range(len(symbols)), key=lambda i: symbols[i:])
 
 
 def test_contained_items_equal_shingle_sets(spark, documents, texts, nothing):
