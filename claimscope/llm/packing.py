@@ -43,6 +43,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, end_id: int, capacity: in
             data, at = memoryview(ids.tobytes()), (bounds[row] + start) * 4
             sums = [zlib.crc32(data[a:b]) for a, b in zip(at.tolist(), (at + 4 * length).tolist(), strict=True)]
             yield pa.record_batch([batch.column("doc_id").take(pa.array(row)).cast(pa.int64()), piece.astype(np.int32), start, length, np.array(sums, np.int64)], ["doc_id", "piece", "start", "length", "ids_crc32"])
+        pa.default_memory_pool().release_unused()  # the worker lives on and serves other stages
 
     return documents.select("doc_id", "text").mapInArrow(cut, PIECES)
 
