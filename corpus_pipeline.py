@@ -19,10 +19,24 @@ def in_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return language.recognised(docs, language.learn(docs))
 
 
+def _by_text(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with a key of their text in one more column, whose name comes second.
+
+    Ids may be missing or repeated, so the stages that drop documents tell them apart by what they say.
+    """
+    key = f"key_{len(docs.columns)}_of_text"
+    return docs.withColumn(key, F.xxhash64("text")), key
+
+
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-copy group; a repeated id counts once."""
-    first = simhash.near_duplicates(docs).where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return docs.join(first, "doc_id", "semi").select(docs.columns).dropDuplicates(["doc_id"])
+    """Keep one document of each near-copy group: the one with the smallest id, or any if none has an id."""
+    keyed, key = _by_text(docs)
+    groups = simhash.near_duplicates(keyed.select(F.col(key).alias("doc_id"), "text")).select(F.col("doc_id").alias(key), "component_id").distinct()
+    ids = keyed.groupBy(key).agg(F.min("doc_id").alias("id"))
+    first = groups.join(ids, key).groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull(), "id", key)).alias("first"))
+    first = first.select(F.col(f"first.{key}").alias("kept_key"), F.col("first.id").alias("kept_id"))
+    kept = keyed.join(first, (keyed[key] == first["kept_key"]) & keyed["doc_id"].eqNullSafe(first["kept_id"]), "semi")
+    return kept.dropDuplicates([key]).select(docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,8 +47,9 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def without_test_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold an item of the folder's benchmark."""
-    leaks = decontaminate.contained_items(docs, read(spark, sf_dir, "benchmark")).select("doc_id")
-    return docs.join(leaks, "doc_id", "anti").select(docs.columns)
+    keyed, key = _by_text(docs)
+    leaks = decontaminate.contained_items(keyed.select(F.col(key).alias("doc_id"), "text"), read(spark, sf_dir, "benchmark"))
+    return keyed.join(leaks.select(F.col("doc_id").alias(key)), key, "anti").select(docs.columns)
 
 
 def in_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from math import log10
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from claimscope.llm import decontaminate, html_text, language, mixing, nearest, packing, quality, simhash, suffixes, token_store
@@ -215,3 +216,18 @@ def test_pipeline_stages_keep_the_columns(spark, tiny):
         docs = stage(spark, docs, tiny)
         assert docs.columns == columns
     assert 0.7 * before < docs.count() < before
+
+
+def test_pipeline_keeps_documents_whose_ids_are_missing_or_repeated(spark, tmp_path):
+    import corpus_pipeline
+
+    draw = random.Random(8)
+    say = lambda: " ".join("".join(draw.choices("abcdefgh", k=5)) for _ in range(60))
+    a, b, c, d, e, leak = (say() for _ in range(6))
+    rows = [(None, a), (None, b), (7, c), (7, d), (9, e), (8, e), (None, e), (None, a), (7, leak), (None, leak + " end")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.one_of_near_copies(spark, docs.where(~F.col("text").startswith(leak)), "")
+    assert Counter(map(tuple, kept.collect())) == Counter([(None, b), (7, c), (7, d), (8, e), (None, a)])
+    spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    clean = corpus_pipeline.without_test_items(spark, docs, str(tmp_path))
+    assert Counter(map(tuple, clean.collect())) == Counter(rows[:-2])
