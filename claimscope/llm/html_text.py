@@ -1,8 +1,8 @@
 """Main text of web pages by wrapper induction.
 
-A few pages of each host with different articles are parsed into trees of block elements and aligned by
-simple tree matching. Aligned nodes that read the same on all of them are the host's template; the other
-slots hold what varies. A page's text is its varying slots, without those that menus, adverts, forms,
+All pages are parsed into trees of block elements. Blocks that read the same at the same place on most of a
+host's articles are its template, unless simple tree matching of a few of those articles shows them in
+slots that don't correspond; the other slots hold what varies. A page's text is its varying slots, without those that menus, adverts, forms,
 comments and the like occupy by their element or class, and within its article where it marks one.
 """
 
@@ -19,7 +19,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-SAMPLE_PAGES, LEAST_PAGES = 8, 4
+from claimscope.llm.tables import stored
+
+ALIGNED_PAGES, LEAST_ARTICLES = 8, 4
+OWN_SHARE = 0.1
 DEEPEST = 60
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BLOCKS = frozenset(
@@ -150,30 +153,66 @@ def aligned(a: Node, b: Node, depth: int = 0) -> tuple[int, list[tuple[Node, Nod
     return int(most[-1, -1]) + 1, matched
 
 
-def induce(htmls: list[str]) -> list[int]:
-    """Marks of the text blocks that are the same on all given pages whose longest block differs.
-
-    Copies of one article count once, so that their text isn't taken for the template; with fewer than
-    four different articles there is no template.
-    """
-    pages: dict[str, Page] = {}
-    for page in map(Page, htmls):
-        if page.blocks:
-            pages.setdefault(max((text for _, text, _ in page.blocks), key=len), page)
-    if len(pages) < LEAST_PAGES:
-        return []
-    first, *others = pages.values()
-    constant = {_mark(node, text) for node, text, _ in first.blocks}
+def confirmed(htmls: list[str], shared: list[int]) -> list[int]:
+    """The shared marks, without those that two of the pages have but in slots that never correspond."""
+    marks = set(shared)
+    first, *others = map(Page, htmls)
+    own = {_mark(node, text) for node, text, _ in first.blocks} & marks
+    met, matched = set(), set()
     for other in others:
-        constant &= {_mark(a, text) for a, b in aligned(first.root, other.root)[1] for text in a.texts if text in b.texts}
-    return sorted(constant)
+        met |= own & {_mark(node, text) for node, text, _ in other.blocks}
+        matched |= {_mark(a, text) for a, b in aligned(first.root, other.root)[1] for text in a.texts if text in b.texts}
+    return sorted(marks - (met - matched))
+
+
+def page_marks(pages: DataFrame) -> DataFrame:
+    """(host, page, marks, sizes): the text blocks of each different page of a host, the longest first."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            marks, sizes = [], []
+            for html in batch.column("html").to_pylist():
+                found = sorted({_mark(node, text): len(text) for node, text, _ in Page(html).blocks}.items(), key=lambda b: (-b[1], b[0]))
+                marks.append([m for m, _ in found])
+                sizes.append([n for _, n in found])
+            yield pa.record_batch([batch.column("host"), batch.column("page"), pa.array(marks, pa.list_(pa.int64())), pa.array(sizes, pa.list_(pa.int32()))], ["host", "page", "marks", "sizes"])
+
+    keyed = pages.where("host <> '' and html is not null").select("host", F.xxhash64("html").alias("page"), "html")
+    return keyed.mapInArrow(scan, "host string, page long, marks array<long>, sizes array<int>").where("size(marks) > 0").dropDuplicates(["host", "page"])
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
-    """(host, template), induced from a few pages of each host that a hash picks."""
-    order = Window.partitionBy("host").orderBy(F.xxhash64("html"), "html")
-    sample = pages.where("host <> '' and html is not null").select("host", "html").withColumn("n", F.row_number().over(order)).where(F.col("n") <= SAMPLE_PAGES)
-    return sample.groupBy("host").applyInPandas(lambda rows: pd.DataFrame({"host": rows["host"].iloc[:1], "template": [induce(rows["html"].tolist())]}), "host string, template array<long>")
+    """(host, template): marks of the text blocks that at least half of a host's articles share.
+
+    Pages are told apart by their longest block that most pages of the host don't have. Where such blocks are
+    under a tenth of the text, the longest of all decides: copies of one article that differ in a detail
+    count once, so that their text isn't taken for the template. A host needs four articles to have one.
+    """
+    found = stored(page_marks(pages))
+    counts = found.groupBy("host").agg(F.count("*").alias("pages")).where(F.col("pages") >= LEAST_ARTICLES)
+    common = found.select("host", F.explode("marks").alias("mark")).groupBy("host", "mark").agg(F.count("*").alias("n")).join(counts, "host")
+    common = common.where("2 * n >= pages").groupBy("host").agg(F.collect_list("mark").alias("common"))
+
+    own = F.filter(F.arrays_zip("marks", "sizes"), lambda b: ~F.array_contains("common", b["marks"]))
+    total = lambda blocks, size: F.aggregate(blocks, F.lit(0).cast("long"), lambda n, b: n + size(b))
+    told = found.join(common, "host").withColumn("own", own)
+    enough = total(F.col("own"), lambda b: b["sizes"]) >= OWN_SHARE * total(F.col("sizes"), lambda n: n)
+    article = F.when(enough & (F.size("own") > 0), F.get("own", F.lit(0))["marks"]).otherwise(F.get("marks", F.lit(0)))
+    told = told.select("host", article.alias("article"), "page", F.array_intersect("marks", "common").alias("marks"))
+    articles = stored(told.groupBy("host", "article").agg(F.min("page").alias("page"), F.array_distinct(F.flatten(F.collect_set("marks"))).alias("marks")))
+
+    needed = articles.groupBy("host").agg(F.count("*").alias("articles")).where(F.col("articles") >= LEAST_ARTICLES)
+    shared = articles.select("host", F.explode("marks").alias("mark")).groupBy("host", "mark").agg(F.count("*").alias("n")).join(needed, "host")
+    shared = shared.where("2 * n >= articles").groupBy("host").agg(F.collect_list("mark").alias("shared"))
+    order = Window.partitionBy("host").orderBy("page")
+    few = articles.select("host", "page", F.row_number().over(order).alias("n")).where(F.col("n") <= ALIGNED_PAGES).join(shared, "host")
+    sample = pages.withColumn("page", F.xxhash64("html")).join(few, ["host", "page"]).select("host", "page", "html", "shared").dropDuplicates(["host", "page"])
+
+    def confirm(rows: pd.DataFrame) -> pd.DataFrame:
+        htmls = rows.sort_values("page")["html"].tolist()
+        return pd.DataFrame({"host": rows["host"].iloc[:1], "template": [confirmed(htmls, rows["shared"].iloc[0].tolist())]})
+
+    return sample.groupBy("host").applyInPandas(confirm, "host string, template array<long>")
 
 
 def main_text(pages: DataFrame) -> DataFrame:

@@ -199,6 +199,20 @@ def test_main_text_leaves_out_what_surrounds_an_article(spark):
     assert (found[20], found[21], found[22]) == ("", "", "a b c")
 
 
+def test_shared_blocks_are_found_over_all_pages_of_a_host(spark):
+    notice, menu = "We value your privacy " * 20, "<div>Home News</div>"
+    page = lambda i, top: f"<div><p>{top}</p></div>{menu if i != 3 else ''}<section><p>Story {i} {'tells ' * 30}{i}</p></section>"
+    rows = [("long", page(i, notice)) for i in range(12)]  # the longest block is shared, and a page lacks the menu
+    rows += [("copies", page(0, "Top"))] * 40 + [("copies", page(i, "Top")) for i in range(1, 6)]
+    rows += [("same", f"<p>{'One story. ' * 40}</p><div>ad {i}</div>") for i in range(20)]  # one article, another detail each time
+    table = spark.createDataFrame([(i, f"http://{h}/{i}", t) for i, (h, t) in enumerate(rows)], "page_id long, url string, html string")
+    found = [r.text for r in _rows(html_text.main_text(table), "page_id")]
+    story = lambda i: f"Story {i} {'tells ' * 30}{i}"
+    assert found[:12] == [story(i) for i in range(12)]
+    assert found[12:57] == [story(0)] * 40 + [story(i) for i in range(1, 6)]
+    assert all(t.startswith("One story.") for t in found[57:])
+
+
 def test_quality_trees_learn_and_score_every_text(spark, documents, texts, nothing):
     labels = spark.createDataFrame([(3 * i, int(bool(t) and len(t) > 500)) for i, t in enumerate(texts)], "doc_id long, quality int")
     found = _rows(quality.quality_scores(documents, labels), "doc_id")
