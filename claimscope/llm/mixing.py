@@ -4,8 +4,8 @@ A word is coded as yes-or-no decisions down a Huffman tree of the commonest word
 leaf and are told apart by their corpus counts. Several predictors, each a hashed table of how decisions
 went after some context, give a probability for every decision. They are combined in the logistic domain
 by weights that a gate picks by how much the contexts have seen; weights and a last correction adapt online
-as a text is read. Adaptation starts afresh every ``SEGMENT`` words, so that many stretches of text are
-scored side by side.
+through each whole text, many texts side by side. They start from what they come to on average over the
+training texts.
 """
 
 from __future__ import annotations
@@ -25,7 +25,6 @@ from claimscope.llm.tables import stored
 
 COMMON_WORDS = 1 << 14
 SLOTS = 1 << 19
-SEGMENT = 256
 SLICE_BYTES = 4 << 20
 GATES, STEPS = 4, 12
 WEIGHT_RATE, STEP_RATE = 0.002, 0.02
@@ -145,43 +144,67 @@ class Mixer:
         self.yes, self.seen = yes[: 2 * SLOTS], (no + yes)[: 2 * SLOTS]
         self.plain = ((yes + 0.5) / (no + yes + 1))[2 * SLOTS :]
 
-    def log_probabilities(self, leaves: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Natural log probability of each text's decisions."""
+        self.weights = np.tile(np.float32([-0.5, 0.75, 0.75]), (GATES, 1))
+        self.steps = np.zeros(STEPS, np.float32)
+
+    def read(self, leaves: np.ndarray, bounds: np.ndarray, counted: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Natural log probability of each text's decisions; sums and uses of the weights and steps they end with.
+
+        For ``counted`` texts, which the tables were made from, each decision is predicted without itself.
+        """
         size = np.diff(bounds)
+        longest = np.argsort(-size, kind="stable")
+        lane = np.repeat(np.argsort(longest), size)
         step = np.arange(len(leaves)) - np.repeat(bounds[:-1], size)
-        lane = np.repeat(np.cumsum(-(-size // SEGMENT)) - -(-size // SEGMENT), size) + step // SEGMENT
-        order = np.lexsort((lane, step % SEGMENT))
+        order = np.lexsort((lane, step))
         contexts = [c[order] for c in _contexts(leaves, bounds, len(self.tree.words))]
         at, nodes, turns = self.tree.decisions(leaves[order])
         p = self.plain[nodes]
         inputs, gate = [_stretch(p)], np.zeros(len(at), np.int64)
         for kind, context in enumerate(contexts):
             slot = _slots(nodes, context[at], kind)
-            seen = self.seen[slot]
-            inputs.append(_stretch((self.yes[slot] + 8 * p) / (seen + 8)))
+            seen, yes = self.seen[slot], self.yes[slot]
+            if counted:
+                seen, yes = seen - 1, yes - turns
+            inputs.append(_stretch((yes + 8 * p) / (seen + 8)))
             gate = gate * 2 + (seen > 64)
         x = np.stack(inputs, axis=1)
         lanes = lane[order][at]
-        weights = np.empty((int(lane.max(initial=-1)) + 1, GATES, 3), np.float32)
-        weights[:] = (-0.5, 0.75, 0.75)
-        steps = np.zeros((len(weights), STEPS), np.float32)
-        ends = np.searchsorted(at, np.searchsorted((step % SEGMENT)[order], np.arange(SEGMENT + 1)))
-        logs = np.zeros(len(at), np.float32)
-        flat, flat_steps, cell = weights.reshape(-1, 3), steps.reshape(-1), lanes * GATES + gate
-        for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True):
-            if a == b:
-                break
-            now, own, turn = x[a:b], cell[a:b], turns[a:b]
-            mixed = np.einsum("ij,ij->i", flat[own], now)
-            bucket = lanes[a:b] * STEPS + np.clip(mixed + STEPS // 2, 0, STEPS - 1).astype(np.int64)
-            p = 1 / (1 + np.exp(-np.clip(mixed + flat_steps[bucket], -12, 12)))
+        weights, steps = np.tile(self.weights, (len(size), 1)), np.tile(self.steps, len(size))
+        active = np.bincount(step)
+        ends = np.searchsorted(at, np.concatenate([[0], np.cumsum(active)]))
+        logs, buckets, cell = np.zeros(len(at), np.float32), lanes * STEPS, lanes * GATES + gate
+        for n, a, b in zip(active.tolist(), ends[:-1].tolist(), ends[1:].tolist(), strict=True):
+            now, own, turn, bucket = x[a:b], cell[a:b], turns[a:b], buckets[a:b]
+            mixed = np.einsum("ij,ij->i", weights[own], now)
+            bucket += np.clip(mixed + STEPS // 2, 0, STEPS - 1).astype(np.int64)
+            p = 1 / (1 + np.exp(-np.clip(mixed + steps[bucket], -12, 12)))
             logs[a:b] = np.log(np.where(turn, p, 1 - p))
             error = turn - p
             for k in range(3):
-                flat[:, k] += WEIGHT_RATE * np.bincount(own, error * now[:, k], len(flat))
-            flat_steps += STEP_RATE * np.bincount(bucket, error, len(flat_steps))
-        text = np.repeat(np.arange(len(size)), size)[order][at]
-        return np.bincount(text, logs, len(size))
+                weights[: n * GATES, k] += WEIGHT_RATE * np.bincount(own, error * now[:, k], n * GATES)
+            steps[: n * STEPS] += STEP_RATE * np.bincount(bucket, error, n * STEPS)
+        scores = np.bincount(lanes, logs, len(size))[np.argsort(longest)]
+        if not counted:
+            return scores, np.zeros(0), np.zeros(0)
+        used, used_steps = np.bincount(cell, minlength=len(weights)), np.bincount(buckets, minlength=len(steps))
+        sums = [(weights * used[:, None]).reshape(-1, GATES * 3).sum(0), (steps * used_steps).reshape(-1, STEPS).sum(0)]
+        return scores, np.concatenate(sums), np.concatenate([np.repeat(used.reshape(-1, GATES).sum(0), 3), used_steps.reshape(-1, STEPS).sum(0)])
+
+    def learn_start(self, documents: DataFrame) -> None:
+        """Start from the weights and steps that the given counted texts end with, averaged by their use."""
+
+        def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for _, words, bounds in hashed_words(batch.column("text")):
+                    _, sums, uses = self.read(self.tree.leaves(words), bounds, counted=True)
+                    yield pa.record_batch([np.arange(len(sums)), sums.astype(float), uses.astype(np.int64)], ["at", "total", "uses"])
+
+        found = documents.select("text").mapInArrow(learn, "at long, total double, uses long").groupBy("at").agg(F.sum("total").alias("total"), F.sum("uses").alias("uses"))
+        start = np.concatenate([self.weights.ravel(), self.steps])
+        for row in found.where("uses > 0").collect():  # one row per weight and step
+            start[row["at"]] = round(row["total"] / row["uses"], 6)
+        self.weights, self.steps = start[: GATES * 3].reshape(GATES, 3), start[GATES * 3 :]
 
 
 def _stretch(p: np.ndarray) -> np.ndarray:
@@ -202,12 +225,13 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
     rest = total - int(common["n"].sum())
     tree = WordTree(common["word"].to_numpy(np.int64), common["n"].to_numpy(np.int64), rest)
     mixer = Mixer(tree, decision_counts(training, tree).toArrow().to_pandas())
+    mixer.learn_start(training)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, words, bounds in hashed_words(batch.column("text")):
                 leaves = tree.leaves(words)
-                logs = mixer.log_probabilities(leaves, bounds) / np.log(10)
+                logs = mixer.read(leaves, bounds)[0] / np.log(10)
                 text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
                 rare = leaves == len(tree.words)
                 known = np.bincount(text[~rare], minlength=len(bounds) - 1)

@@ -161,6 +161,31 @@ def test_base_scores_equal_add_one_word_counts(documents, texts, nothing):
     assert mixing.score_texts(documents, nothing).count() == len(texts)
 
 
+def test_mixing_adapts_through_whole_texts_from_a_learned_start(spark):
+    draw = random.Random(6)
+    follow = {w: draw.sample(range(40), 3) for w in range(40)}
+
+    def text(n):
+        words = [0]
+        while len(words) < n:
+            words.append(draw.choice(follow[words[-1]]))
+        return " ".join(f"w{w}" for w in words)
+
+    training = spark.createDataFrame([(text(400),) for _ in range(60)], "text string")
+    counts = mixing.word_counts(training).toPandas()
+    tree = mixing.WordTree(counts["word"].to_numpy(), counts["n"].to_numpy(), 0)
+    mixer = mixing.Mixer(tree, mixing.decision_counts(training, tree).toPandas())
+    score = lambda leaves: mixer.read(np.array(leaves), np.array([0, len(leaves)]))[0][0]
+    orderly, random_words, tail = ([tree.leaves(w)[:-1] for _, w, _ in mixing.hashed_words(mixing.pa.array([t]))][0].tolist() for t in (text(512), " ".join(f"w{draw.randrange(40)}" for _ in range(510)), text(100)))
+    random_words += orderly[-2:]
+    after = [score(head + tail) - score(head) for head in (orderly, random_words)]
+    assert after[0] > after[1] + 0.01  # what the first 512 words taught still counts
+    assert score(orderly + tail) == pytest.approx(mixer.read(np.array(tail + orderly + tail), np.array([0, 100, 712]))[0][1])
+    before = score(tail)
+    mixer.learn_start(training)
+    assert score(tail) > before
+
+
 def test_languages_of_mixed_and_odd_texts(spark):
     draw = random.Random(3)
     say = lambda letters, n: " ".join("".join(draw.choices(letters, k=4)) for _ in range(n))
