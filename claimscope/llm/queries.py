@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimscope.llm import decontaminate, html_text, language, mixing, nearest, packing, quality, simhash, suffixes, token_store
+from claimscope.llm import decontaminate, html_text, infilling, language, mixing, nearest, packing, quality, sharding, simhash, suffixes, token_store
 from claimscope.llm.tables import new_folder, read
 
 
@@ -75,3 +75,17 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
 def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document repeats elsewhere, and a checksum of what is left."""
     return suffixes.remove_repeats(read(spark, folder, "documents")).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Place of every document in 24 shards of near equal bytes."""
+    documents = read(spark, folder, "documents").withColumn("text_crc32", F.crc32(F.coalesce("text", F.lit("")).cast("binary")))
+    return sharding.shard_by_bytes(documents, 24).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def infilling_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Checksums of every document's fill-in-the-middle text and of the text restored from it."""
+    made = infilling.fill_in_middle(infilling.frame_documents(read(spark, folder, "documents")))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", infilling.checksum("frames").alias("output_sha256"),
+                       infilling.checksum(infilling.original("frames", "form")).alias("restored_sha256"))
