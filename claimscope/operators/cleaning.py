@@ -25,7 +25,7 @@ def carried_columns(df: DataFrame) -> list[str]:
     return [c for c in CLAIM_COLUMNS if c in df.columns]
 
 
-def _copy_order(columns: list[str]) -> list[str]:
+def copy_order(columns: list[str]) -> list[str]:
     """The columns that order the copies of a claim: its batch, then the others in table order."""
     return [c for c in columns if c == "batch_id"] + [c for c in columns if c not in ("claim_id", "batch_id")]
 
@@ -40,7 +40,7 @@ def dedupe_claims(claims: DataFrame) -> DataFrame:
     minimum combines map-side, so a claim_id repeated millions of times is reduced inside each
     input partition before the shuffle and never lands whole on one task.
     """
-    key = _copy_order(claims.columns)
+    key = copy_order(claims.columns)
     first = claims.groupBy("claim_id").agg(F.min(F.struct(*key)).alias("first"))
     out = first.select("claim_id", *[F.col(f"first.{c}").alias(c) for c in key])
     return out.select(carried_columns(out))
@@ -52,7 +52,7 @@ def first_copies(claims: DataFrame, subsets: list[str]) -> DataFrame:
     ``subsets`` names boolean columns of ``claims``, each telling which rows a subset holds. A copy that comes
     first in any of them is one row of the result, where the same columns tell in which ones it does.
     """
-    key = _copy_order([c for c in claims.columns if c not in subsets])
+    key = copy_order([c for c in claims.columns if c not in subsets])
     firsts = claims.groupBy("claim_id").agg(*[F.min(F.when(F.col(s), F.struct(*key))).alias(s) for s in subsets])
     copies = firsts.select("claim_id", *subsets, F.explode(F.array_distinct(F.array(*subsets))).alias("copy"))
     out = copies.where("copy is not null").select(

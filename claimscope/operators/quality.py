@@ -191,6 +191,11 @@ ROW_RULES: tuple[RowRule, ...] = (
 _ROW_RULE = {r.rule.check_id: r for r in ROW_RULES}
 
 
+def row_rule_applies(check_id: str, params: Params = DEFAULT) -> Column:
+    """Whether a row-local rule flags a claims row; null where it can't tell."""
+    return _ROW_RULE[check_id].predicate(params)
+
+
 def row_rule_findings(claims: DataFrame, check_id: str, params: Params = DEFAULT) -> DataFrame:
     """Flagged claims rows of one row-local rule, in that check's columns."""
     r = _ROW_RULE[check_id]
