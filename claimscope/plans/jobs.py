@@ -24,6 +24,7 @@ from claimscope.plans.metric_tables import OUTPUT_NAMES, metric_tables
 from claimscope.plans.views import (
     ADJUSTED, RAW, Facts, ViewBases, bases_from_marked, flagged_cells, marked_claims, normalize_view, pooled_facts,
 )
+from claimscope.sources.releases import WHOLE, current_parts, new_data, put_in_force
 from claimscope.sources.schemas import CLAIM_COLUMNS
 from claimscope.sources.sinks import read_output, staging, write_outputs, write_table
 from claimscope.sources.tables import Tables
@@ -55,11 +56,20 @@ def write_metrics(
     """Write the six metric tables of one view under their output names."""
     if bases is None:
         with staging(spark, folder) as store:
-            return write_metrics(spark, tables, folder, params, view, stored_bases(tables, store, params)[normalize_view(view)])
+            return write_metrics(spark, tables, folder, params, view, stored_view(tables, store, params, view))
     frames = metric_tables(tables, params, view, bases)
     return write_outputs(spark, {OUTPUT_NAMES[k]: v for k, v in frames.items()}, folder)
 
 
+def stored_view(tables: Tables, store: Callable[[DataFrame, str], DataFrame], params: Params, view: str) -> ViewBases:
+    """The bases of one view over stored claims; only the adjusted view has to look for incomplete payer-years."""
+    if normalize_view(view) == ADJUSTED:
+        return stored_bases(tables, store, params)[ADJUSTED]
+    facts = pooled_facts(tables, params, RAW)
+    submitted = Facts(store(facts.claims, "analytic_claims"), facts.enrollment)
+    return ViewBases(submitted, submitted, None)
+
+
 def stored_bases(tables: Tables, store: Callable[[DataFrame, str], DataFrame], params: Params = DEFAULT) -> dict[str, ViewBases]:
     """The bases of both views over stored claims: one read, one dedupe and one enrollment join for all tables.
 
@@ -107,17 +117,22 @@ def batch_job(spark: SparkSession, tables: Tables, folder: str, params: Params =
     2. analytic claims, published partitioned by year -> ``analytic_claims``;
     3. the six unadjusted metric tables, computed from the published claims.
 
-    Steps 1 and 2 only read the raw tables, so they run side by side.
+    Steps 1 and 2 only read the raw tables, so they run side by side. The tables take effect together at the end, for
+    ``releases.read_released``: a run stopped before leaves those of the run before it in force.
     """
-    claims_path = os.path.join(folder, "analytic_claims")
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        checks = pool.submit(write_validation, spark, tables, folder, params)
-        publish_job = pool.submit(write_table, published_claims(tables, params), claims_path, "parquet", ["year"])
-        validation = checks.result()
-        publish_job.result()
-    stored = read_output(spark, claims_path)
-    published = stored.select(*CLAIM_COLUMNS, F.col("year").cast("int"))
-    claims_count = spark.createDataFrame([("analytic_claims", stored.count())], "output_name string, row_count bigint")
-    facts = Facts(published, tables.enrollment)
-    metrics = write_metrics(spark, tables, folder, params, RAW, ViewBases(facts, facts, None))
+    with new_data(spark, folder) as new:
+        data = os.path.join(folder, new)
+        claims_path = os.path.join(data, "analytic_claims")
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            checks = pool.submit(write_validation, spark, tables, data, params)
+            publish_job = pool.submit(write_table, published_claims(tables, params), claims_path, "parquet", ["year"])
+            validation = checks.result()
+            publish_job.result()
+        stored = read_output(spark, claims_path)
+        published = stored.select(*CLAIM_COLUMNS, F.col("year").cast("int"))
+        claims_count = spark.createDataFrame([("analytic_claims", stored.count())], "output_name string, row_count bigint")
+        facts = Facts(published, tables.enrollment)
+        metrics = write_metrics(spark, tables, data, params, RAW, ViewBases(facts, facts, None))
+        outputs = (*VALIDATION_OUTPUTS, "analytic_claims", *OUTPUT_NAMES.values())
+        put_in_force(spark, folder, current_parts(spark, folder) | {(name, WHOLE): f"{new}/{name}" for name in outputs})
     return validation.unionByName(claims_count).unionByName(metrics)

@@ -66,12 +66,38 @@ def write_tables(
         return dict(pool.map(write_one, frames.items()))
 
 
+def _hadoop(spark: SparkSession, path: str) -> tuple:
+    """The file system that holds a path, and the path as it knows it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly below ``path``, in order; none if it doesn't exist."""
+    fs, hpath = _hadoop(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()) if fs.exists(hpath) else []
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether the write to ``path`` committed."""
+    fs, marker = _hadoop(spark, os.path.join(path, "_SUCCESS"))
+    return fs.exists(marker)
+
+
+def complete_folders(spark: SparkSession, path: str) -> list[str]:
+    """Those of ``subfolders`` whose write committed."""
+    return [name for name in subfolders(spark, path) if is_complete(spark, os.path.join(path, name))]
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made in this run."""
+    fs, hpath = _hadoop(spark, path)
+    fs.delete(hpath, True)
+
+
 def read_output(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read a written output back, refusing one whose write did not commit."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(jvm.org.apache.hadoop.fs.Path(hpath, "_SUCCESS")):
+    if not is_complete(spark, path):
         raise FileNotFoundError(f"{path} has no committed output")
     r = spark.read.format(fmt)
     if fmt == "csv":
@@ -94,8 +120,7 @@ def staging(spark: SparkSession, folder: str) -> Iterator[Callable[[DataFrame, s
     try:
         yield store
     finally:
-        made = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-        made.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(made, True)
+        remove_folder(spark, path)
 
 
 def write_outputs(

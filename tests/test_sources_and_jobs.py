@@ -7,7 +7,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from claimscope.operators import quality
 from claimscope.plans import catalog, jobs
+from claimscope.sources import releases
+from claimscope.sources.releases import read_released
 from claimscope.sources.schemas import CLAIMS
 from claimscope.sources.tables import load_tables, read_table
 
@@ -62,9 +65,38 @@ def test_batch_job_writes_every_table(spark, tiny, tmp_path):
         "high_cost_concentration", "executive_summary_metrics",
     }
     assert out["validation_summary"] == 13
-    stored = spark.read.parquet(os.path.join(folder, "analytic_claims"))
-    assert stored.count() == out["analytic_claims"] > 0
-    assert stored.where(F.col("year").isNull()).count() == 0
+    assert {name: read_released(spark, folder, name).count() for name in out} == out
+    stored = read_released(spark, folder, "analytic_claims")
+    assert stored.count() > 0 and stored.where(F.col("year").isNull()).count() == 0
+
+
+def test_stopped_batch_job_leaves_the_tables_of_the_run_before(spark, tiny, tmp_path, monkeypatch):
+    t = load_tables(spark, tiny, ("claims", "enrollment", "payer", "provider_org", "service_category"))
+    folder = str(tmp_path / "job")
+    with monkeypatch.context() as stopped:
+        stopped.setattr(jobs, "write_metrics", lambda *_: 1 / 0)  # stops after the checks and the claims are written
+        with pytest.raises(ZeroDivisionError):
+            jobs.batch_job(spark, t, folder)
+        assert releases.current_parts(spark, folder) == {}
+        with pytest.raises(FileNotFoundError):
+            read_released(spark, folder, "analytic_claims")
+    half = t.replace(claims=t.claims.where("batch_id % 2 = 0"))
+    first = {r.output_name: r.row_count for r in jobs.batch_job(spark, half, folder).collect()}
+    monkeypatch.setattr(jobs, "put_in_force", lambda *_: 1 / 0)  # stops just before the switch
+    with pytest.raises(ZeroDivisionError):
+        jobs.batch_job(spark, t, folder)
+    assert {name: read_released(spark, folder, name).count() for name in first} == first
+    assert releases.superseded(spark, folder) == []
+
+
+def test_validation_outputs_and_counts(spark, tiny, tmp_path):
+    t = load_tables(spark, tiny, ("claims", "enrollment"))
+    counts = jobs.validation_job(spark, t, str(tmp_path)).first()
+    summary, issues = (spark.read.parquet(str(tmp_path / name)) for name in jobs.VALIDATION_OUTPUTS)
+    assert _multiset(summary) == _multiset(quality.validation_summary(t)) and _multiset(issues) == _multiset(quality.issue_detail(t))
+    status = {r.status: r["count"] for r in summary.groupBy("status").count().collect()}
+    assert (counts.checks_failed, counts.checks_review, counts.checks_passed) == tuple(status.get(s, 0) for s in ("FAIL", "REVIEW", "PASS"))
+    assert (counts.raw_claims, counts.member_months) == (t.claims.count(), t.enrollment.count())
 
 
 def test_stored_sql_with_parameters(spark, tiny):
