@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimscope.functions.exprs import month_label, month_ordinal, ratio
-from claimscope.functions.frames import merge_rows
+from claimscope.functions.frames import merge_rows, with_totals
 from claimscope.operators.cleaning import enrolled_members
 from claimscope.params import DEFAULT, Params
 from claimscope.sources.tables import Tables
@@ -67,6 +67,30 @@ class UserRule:
     condition: str
 
 
+@dataclass(frozen=True)
+class TableRule:
+    """A rule of the user's own over any tables, such as one that compares rows with each other or with a lookup.
+
+    ``entities`` gives a row for everything the rule judges: ``entity_id``, ``flagged`` and ``detail``, text about
+    the finding. Their number is the rule's denominator. ``dimension`` names the tables in the summary.
+    """
+
+    check_id: str
+    dimension: str
+    severity: str
+    entity_type: str
+    entities: Callable[[Tables], DataFrame]
+
+    def findings(self, tables: Tables) -> DataFrame:
+        """The flagged entities in the columns of the issue detail."""
+        labels = zip(ISSUE_COLUMNS, (self.check_id, self.check_id, self.severity, self.entity_type), strict=False)
+        return self.entities(tables).where("flagged").select(*[F.lit(v).alias(n) for n, v in labels], "entity_id", "detail")
+
+    def counts(self, tables: Tables) -> DataFrame:
+        """One row with the number of flagged and of all entities."""
+        return self.entities(tables).agg(F.count_if("flagged").alias("issue_count"), F.count(F.lit(1)).alias("denominator"))
+
+
 def _money(c: str) -> Column:
     return F.coalesce(F.col(c).cast("string"), F.lit("null"))
 
@@ -468,22 +492,40 @@ SUMMARY_COLUMNS = ["check_id", "dimension", "severity", "status", "issue_count",
                    "resolved_count"]
 
 
-def custom_checks(tables: Tables, rules: Sequence[UserRule], params: Params = DEFAULT) -> DataFrame:
-    """The summary of the 13 checks with one more row per user rule; a table's rules share one pass."""
+def _user_rows(counts: DataFrame, dimension: str) -> DataFrame:
+    """Summary rows of user rules from ``(check_id, severity, issue_count, denominator)``."""
+    return counts.withColumn("dimension", F.lit(dimension)).withColumn("status", _status()).withColumn(
+        "affected_pct", _affected_pct()).withColumn("resolved_count", F.lit(0).cast("bigint")).select(SUMMARY_COLUMNS)
+
+
+def custom_checks(tables: Tables, rules: Sequence[UserRule | TableRule], params: Params = DEFAULT) -> DataFrame:
+    """The summary of the 13 checks with one more row per user rule, also for one without findings.
+
+    The rules on single rows of a table share one pass over it.
+    """
     out = validation_summary(tables, params).select(SUMMARY_COLUMNS)
-    for table in sorted({r.table for r in rules}):
-        own = [r for r in rules if r.table == table]
+    row_rules = [r for r in rules if isinstance(r, UserRule)]
+    for table in sorted({r.table for r in row_rules}):
+        own = [r for r in row_rules if r.table == table]
         counts = getattr(tables, table).agg(
             F.count(F.lit(1)).alias("denominator"), *[F.count_if(F.expr(r.condition)).alias(r.check_id) for r in own]
         )
         severity = F.create_map(*[F.lit(v) for r in own for v in (r.check_id, r.severity)])[F.col("check_id")]
         rows = counts.unpivot("denominator", [r.check_id for r in own], "check_id", "issue_count")
-        rows = rows.withColumn("severity", severity).withColumn("dimension", F.lit(table))
-        out = out.unionByName(rows.withColumn("status", _status()).withColumn("affected_pct", _affected_pct())
-                              .withColumn("resolved_count", F.lit(0).cast("bigint")).select(SUMMARY_COLUMNS))
+        out = out.unionByName(_user_rows(rows.withColumn("severity", severity), table))
+    for r in rules:
+        if isinstance(r, TableRule):
+            counts = r.counts(tables).select(F.lit(r.check_id).alias("check_id"), F.lit(r.severity).alias("severity"), "*")
+            out = out.unionByName(_user_rows(counts, r.dimension))
     return out
 
 
+def rule_findings(tables: Tables, rules: Sequence[TableRule]) -> DataFrame:
+    """Every entity that the rules flag, without limit, each with its rule's ``denominator``."""
+    found = [with_totals(r.findings(tables).drop("check_name"), r.counts(tables).select("denominator")) for r in rules]
+    return reduce(DataFrame.unionByName, found)
+
+
 ISSUE_COLUMNS = ["check_id", "check_name", "severity", "entity_type", "entity_id", "detail"]
 
 
@@ -524,17 +566,18 @@ def table_issues(tables: Tables, params: Params = DEFAULT) -> list[DataFrame]:
             for rule, rows, entity, detail in found]
 
 
-def issue_detail(tables: Tables, params: Params = DEFAULT, rules: Sequence[UserRule] = ()) -> DataFrame:
+def issue_detail(tables: Tables, params: Params = DEFAULT, rules: Sequence[UserRule | TableRule] = ()) -> DataFrame:
     """Up to ``detail_rows_per_check`` detail rows per check or user rule, the first by entity id then detail.
 
     All rules on single rows share one pass over their table. Each task keeps only its own first rows
     of a check before they meet, so no check's findings are gathered whole.
     """
     own = {"claims": [(_labels(r.rule), r.predicate(params), r.detail(params)) for r in ROW_RULES], "enrollment": []}
-    for r in rules:
+    for r in [r for r in rules if isinstance(r, UserRule)]:
         entity = "claim" if r.table == "claims" else "member"
         own[r.table].append(([F.lit(v) for v in (r.check_id, r.check_id, r.severity, entity)], F.expr(r.condition), F.lit(r.condition)))
-    found = [_hits(tables.claims, "claim_id", own["claims"]), *table_issues(tables, params)]
+    found = [_hits(tables.claims, "claim_id", own["claims"]), *table_issues(tables, params),
+             *[r.findings(tables) for r in rules if isinstance(r, TableRule)]]
     if own["enrollment"]:
         found.append(_hits(tables.enrollment, "member_id", own["enrollment"]))
     first = Window.partitionBy("check_id").orderBy(F.col("entity_id").asc_nulls_last(), F.col("detail").asc_nulls_last())

@@ -183,3 +183,28 @@ SELECT CAST(count(*) FILTER (WHERE status = 'FAIL') AS BIGINT) AS checks_failed,
        (SELECT count(*) FROM enrollment) AS member_months
 FROM summary
 """
+
+
+# What four rules over several rows or tables flag; the detail text is left out.
+CROSS_TABLE_FINDINGS = """
+WITH judged AS (
+    SELECT 'USR11' AS check_id, 'MEDIUM' AS severity, 'member-month' AS entity_type,
+           member_id || '|' || enrollment_month AS entity_id, count(*) > 1 AS flagged
+    FROM enrollment GROUP BY member_id, enrollment_month
+    UNION ALL
+    SELECT 'USR12', 'MEDIUM', 'claim', claim_id,
+           bool_or(service_category IS NOT NULL AND service_category NOT IN (SELECT service_category FROM service_category))
+    FROM claims GROUP BY claim_id
+    UNION ALL
+    SELECT 'USR13', 'HIGH', 'batch', CAST(b.batch_id AS VARCHAR),
+           b.declared_rows <> (SELECT count(*) FROM claims c WHERE c.batch_id = b.batch_id)
+    FROM claim_batch b
+    UNION ALL
+    SELECT 'USR14', 'LOW', 'member-year', member_id || '|' || year,
+           NOT EXISTS (SELECT 1 FROM claims c WHERE c.member_id = e.member_id AND year(c.service_date) = e.year)
+    FROM (SELECT member_id, year FROM enrollment GROUP BY member_id, year HAVING count(DISTINCT enrollment_month) = 12) e
+)
+SELECT check_id, severity, entity_type, entity_id, denominator
+FROM (SELECT *, count(*) OVER (PARTITION BY check_id) AS denominator FROM judged)
+WHERE flagged
+"""

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimscope.operators import (
-    cleaning, concentration, drivers, findings, growth, quality, submissions, transforms, trends,
+    cleaning, concentration, drivers, findings, growth, quality, submissions, table_rules, transforms, trends,
 )
 from claimscope.params import DEFAULT
 from claimscope.plans import catalog, jobs
@@ -147,6 +147,19 @@ REVIEW_RULES = (
 )
 
 
+CROSS_TABLE_RULES = (
+    quality.TableRule("USR11", "enrollment", "MEDIUM", "member-month", table_rules.repeated_member_months),
+    quality.TableRule("USR12", "claims", "MEDIUM", "claim", table_rules.unlisted_categories),
+    quality.TableRule("USR13", "claims+claim_batch", "HIGH", "batch", table_rules.misdeclared_batches),
+    quality.TableRule("USR14", "claims+enrollment", "LOW", "member-year", table_rules.years_without_claims),
+)
+
+
+def cross_table_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record that rules over several rows or tables flag."""
+    return quality.rule_findings(_tables(spark, data_dir, "claims", "enrollment", "claim_batch", "service_category"), CROSS_TABLE_RULES)
+
+
 def custom_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 13 checks and four rules of a claims reviewer in one summary."""
     return quality.custom_checks(_tables(spark, data_dir), REVIEW_RULES)

@@ -4,10 +4,14 @@ from __future__ import annotations
 
 from dataclasses import replace
 
+from pyspark.sql import functions as F
+
 from claimscope import queries as q
 from claimscope.operators import quality
+from claimscope.operators.quality_duckdb import CROSS_TABLE_FINDINGS
 from claimscope.params import DEFAULT
 from claimscope.sources.tables import load_tables
+from tests.compare import assert_same
 
 
 def _tables(spark, folder):
@@ -47,3 +51,24 @@ def test_user_rules_appear_in_the_detail(spark, odd):
 
 def test_summary_holds_built_in_and_user_rules(spark, odd):
     assert q.custom_checks(spark, odd).count() == 17
+
+
+def test_rules_over_several_tables_match_sql(spark, odd, tiny):
+    for folder in (odd, tiny):
+        assert assert_same(q.cross_table_checks(spark, folder).drop("detail"), folder, CROSS_TABLE_FINDINGS) > 0
+
+
+def test_rules_over_several_tables_appear_in_summary_and_detail(spark, odd):
+    t = load_tables(spark, odd, ("claims", "enrollment", "claim_batch", "service_category"))
+    never = quality.TableRule("NEVER", "payer", "HIGH", "payer", lambda t: t.claims.select(
+        F.col("payer_id").alias("entity_id"), F.lit(False).alias("flagged"), F.lit("").alias("detail")).distinct())
+    rules = (*q.CROSS_TABLE_RULES, never, quality.UserRule("OWN1", "claims", "HIGH", "region IS NULL"))
+    summary = {r.check_id: r for r in quality.custom_checks(t, rules).collect()}
+    found = {(r.check_id, r.denominator): r["count"] for r in quality.rule_findings(t, q.CROSS_TABLE_RULES).groupBy("check_id", "denominator").count().collect()}
+    assert {(c, summary[c].denominator): summary[c].issue_count for c, _ in found} == found
+    assert (summary["NEVER"].status, summary["NEVER"].issue_count) == ("PASS", 0) and len(summary) == 19
+    built_in = {r.check_id: r for r in quality.validation_summary(t).select(quality.SUMMARY_COLUMNS).collect()}
+    assert {c: r for c, r in summary.items() if c in built_in} == built_in
+    detail = quality.issue_detail(t, replace(DEFAULT, detail_rows_per_check=10**6), rules).groupBy("check_id").count()
+    counts = {r["check_id"]: r["count"] for r in detail.collect()}
+    assert {c: counts[c] for c, _ in found} == {c: n for (c, _), n in found.items()} and "NEVER" not in counts
