@@ -36,14 +36,19 @@ def dedupe_claims(claims: DataFrame) -> DataFrame:
     The first copy is the one from the smallest ``batch_id``; copies within one batch are ordered
     by their remaining columns in table order, nulls first. The kept row is returned unchanged.
 
-    Implemented as ``min(struct(batch_id, ...))`` per claim_id rather than a ranking window: the
-    minimum combines map-side, so a claim_id repeated millions of times is reduced inside each
-    input partition before the shuffle and never lands whole on one task.
+    Ids are counted first. A claim on a single row, as nearly all are, is kept without comparing: only the
+    columns its reader needs are read, and its filters reach the scan. The few repeated ones are compared by
+    ``min(struct(batch_id, ...))``, which combines map-side, so an id repeated millions of times never lands
+    whole on one task.
     """
+    rows = claims.groupBy("claim_id").agg(F.count(F.lit(1)).alias("_rows"))
+    repeated = rows.where("_rows > 1").select(F.col("claim_id").alias("_repeated_id"))
+    same = F.col("claim_id").eqNullSafe(F.col("_repeated_id"))
     key = copy_order(claims.columns)
-    first = claims.groupBy("claim_id").agg(F.min(F.struct(*key)).alias("first"))
-    out = first.select("claim_id", *[F.col(f"first.{c}").alias(c) for c in key])
-    return out.select(carried_columns(out))
+    first = claims.join(repeated, same, "left_semi").groupBy("claim_id").agg(F.min(F.struct(*key)).alias("first"))
+    copies = first.select("claim_id", *[F.col(f"first.{c}").alias(c) for c in key])
+    columns = carried_columns(claims)
+    return claims.join(repeated, same, "left_anti").select(columns).unionByName(copies.select(columns))
 
 
 def first_copies(claims: DataFrame, subsets: list[str]) -> DataFrame:

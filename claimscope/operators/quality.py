@@ -320,40 +320,36 @@ def dq_coverage_gaps(enrollment: DataFrame) -> DataFrame:
     return spans.where(F.col("span") > F.col("months"))
 
 
-def _claim_cells(claims: DataFrame, keys: list[str], params: Params) -> DataFrame:
-    year = F.year("service_date")
-    kept = claims.where(year.isin(list(params.years)))
-    for k in keys:
-        kept = kept.where(F.col(k).isNotNull())
-    return kept.groupBy(*[F.col(k) for k in keys], year.alias("year")).agg(F.count(F.lit(1)).alias("claims"))
+def volume_cells(claims: DataFrame, enrollment: DataFrame, params: Params = DEFAULT) -> DataFrame:
+    """Claims and member-months of every payer, provider and year, from one pass over each table.
 
-
-def _enrollment_cells(enrollment: DataFrame, keys: list[str]) -> DataFrame:
-    kept = enrollment.where(F.col("year").isNotNull())
-    for k in keys:
-        kept = kept.where(F.col(k).isNotNull())
-    return kept.groupBy(*keys, "year").agg(F.count(F.lit(1)).alias("member_months"))
+    Rows without a payer or year are left out, those without a provider form a cell of their own. Both volume
+    checks build on these cells.
+    """
+    year, none = F.year("service_date"), F.lit(0).cast("bigint")
+    served = claims.where(year.isin(list(params.years)) & F.col("payer_id").isNotNull())
+    covered = enrollment.where(F.col("year").isNotNull() & F.col("payer_id").isNotNull())
+    claim_cells = served.groupBy("payer_id", "provider_org_id", year.alias("year")).agg(F.count(F.lit(1)).alias("claims"))
+    month_cells = covered.groupBy("payer_id", "provider_org_id", "year").agg(F.count(F.lit(1)).alias("member_months"))
+    return claim_cells.withColumn("member_months", none).unionByName(month_cells.withColumn("claims", none))
 
 
-def _volume_cells(claims: DataFrame, enrollment: DataFrame, keys: list[str], params: Params) -> DataFrame:
-    """Claims and member-months per cell, a missing side counted as 0, and claims per member-month."""
-    cells = _claim_cells(claims, keys, params).join(_enrollment_cells(enrollment, keys), [*keys, "year"], "full")
-    return (
-        cells.withColumn("claims", F.coalesce("claims", F.lit(0)).cast("bigint"))
-        .withColumn("member_months", F.coalesce("member_months", F.lit(0)).cast("bigint"))
-        .withColumn("cpm", ratio("claims", "member_months"))
-    )
+def _volume_by(cells: DataFrame, keys: list[str]) -> DataFrame:
+    """Claims, member-months and claims per member-month by ``keys`` and year."""
+    sums = cells.groupBy(*keys, "year").agg(*[F.sum(c).cast("bigint").alias(c) for c in ("claims", "member_months")])
+    return sums.withColumn("cpm", ratio("claims", "member_months"))
 
 
-def thin_cells(claims: DataFrame, enrollment: DataFrame, params: Params = DEFAULT) -> DataFrame:
-    """Every payer-provider-year cell with its claims per member-month, pair median and flag.
+def thin_cells(cells: DataFrame, params: Params = DEFAULT) -> DataFrame:
+    """Every payer-provider-year of ``volume_cells`` with its claims per member-month, pair median and flag.
 
-    The median is exact and per pair; a pair has one cell per year, so each window is tiny.
+    The median is exact and per pair; a pair has one cell per year, so each window is tiny. Rows without a provider
+    are no pair: their cells are never flagged and don't count.
     """
     keys = ["payer_id", "provider_org_id"]
-    cells = _volume_cells(claims, enrollment, keys, params)
+    cells = _volume_by(cells, keys)
     cells = cells.withColumn("norm", F.median("cpm").over(Window.partitionBy(*keys)))
-    flag = (F.col("member_months") >= params.min_member_months) & (
+    flag = F.col("provider_org_id").isNotNull() & (F.col("member_months") >= params.min_member_months) & (
         F.col("cpm") < F.lit(params.completeness_ratio) * F.col("norm")
     )
     return cells.withColumn("flagged", F.coalesce(flag, F.lit(False)))
@@ -361,18 +357,18 @@ def thin_cells(claims: DataFrame, enrollment: DataFrame, params: Params = DEFAUL
 
 def dq_thin_cells(claims: DataFrame, enrollment: DataFrame, params: Params = DEFAULT) -> DataFrame:
     """Payer-provider-years with many member-months but far fewer claims than the pair's median."""
-    return thin_cells(claims, enrollment, params).where("flagged").select(
+    return thin_cells(volume_cells(claims, enrollment, params), params).where("flagged").select(
         "payer_id", "provider_org_id", "year", "claims", "member_months", "cpm", "norm"
     )
 
 
-def volume_swings(claims: DataFrame, enrollment: DataFrame, params: Params = DEFAULT) -> DataFrame:
-    """Every payer-year cell with its change in claims per member-month from the previous cell.
+def volume_swings(cells: DataFrame, params: Params = DEFAULT) -> DataFrame:
+    """Every payer-year of ``volume_cells`` with its change in claims per member-month from the previous cell.
 
     ``previous`` is the payer's next lower year present; a rise from zero is flagged with a null
     change. ``defined`` marks the cells that count in the check's denominator.
     """
-    cells = _volume_cells(claims, enrollment, ["payer_id"], params)
+    cells = _volume_by(cells, ["payer_id"])
     prior = F.lag("cpm").over(Window.partitionBy("payer_id").orderBy("year"))
     cells = cells.withColumn("prior_cpm", prior).withColumn("change", ratio("cpm", "prior_cpm") - F.lit(1.0))
     from_zero = (F.col("prior_cpm") == 0) & (F.col("cpm") > 0)
@@ -384,7 +380,7 @@ def volume_swings(claims: DataFrame, enrollment: DataFrame, params: Params = DEF
 
 def dq_volume_swings(claims: DataFrame, enrollment: DataFrame, params: Params = DEFAULT) -> DataFrame:
     """Payer-years whose claims per member-month dropped or jumped sharply."""
-    return volume_swings(claims, enrollment, params).where("flagged").select(
+    return volume_swings(volume_cells(claims, enrollment, params), params).where("flagged").select(
         "payer_id", "year", "claims", "member_months", "cpm", "change"
     )
 
@@ -404,33 +400,38 @@ def _one(check_id: str, agg: DataFrame) -> DataFrame:
     )
 
 
+def with_coverage(claims: DataFrame, enrollment: DataFrame, *columns: Column) -> DataFrame:
+    """``columns`` of every claims row, and what its member's enrollment says of it: ``orphan`` and ``uncovered``."""
+    date = F.col("service_date")
+    rows = claims.select("member_id", (F.year(date) * 12 + F.month(date) - 1).alias("_month"), *columns)
+    unknown = F.col("months").isNull()
+    return rows.join(covered_months(enrollment), "member_id", "left").withColumn("orphan", unknown).withColumn(
+        "uncovered", F.coalesce(~unknown & ~F.array_contains("months", F.col("_month")), F.lit(False))).drop("months", "_month")
+
+
 def check_counts(tables: Tables, params: Params = DEFAULT) -> DataFrame:
-    """``(check_id, issue_count, denominator)`` for all 13 checks; always 13 rows."""
+    """``(check_id, issue_count, denominator)`` for all 13 checks; always 13 rows.
+
+    One pass over the claims serves all rules on single rows and on their members' enrollment.
+    """
     claims, enrollment = tables.claims, tables.enrollment
-    local_ids = [r.rule.check_id for r in ROW_RULES]
-    local = claims.agg(
-        F.count(F.lit(1)).alias("denominator"),
-        *[F.count_if(r.predicate(params)).alias(r.rule.check_id) for r in ROW_RULES],
-    )
-    local_rows = local.unpivot("denominator", local_ids, "check_id", "issue_count").select(
-        "check_id", "issue_count", "denominator"
-    )
-    raw = claims.agg(F.count(F.lit(1)).alias("denominator"))
-    known = claims.select("member_id").join(
-        enrolled_members(enrollment).withColumn("known", F.lit(True)), "member_id", "left"
-    )
+    flags = [F.coalesce(r.predicate(params), F.lit(False)).alias(r.rule.check_id) for r in ROW_RULES]
+    rows = with_coverage(claims, enrollment, *flags).withColumnsRenamed({"orphan": "DQ008", "uncovered": "DQ009"})
+    ids = [*[r.rule.check_id for r in ROW_RULES], "DQ008", "DQ009"]
+    by_row = rows.agg(F.count(F.lit(1)).alias("denominator"), *[F.count_if(c).alias(c) for c in ids])
+    repeats = claims.groupBy("claim_id").agg(F.count(F.lit(1)).alias("rows"))
+    cells = volume_cells(claims, enrollment, params)
     parts = [
-        _one("DQ001", merge_rows(dq_duplicates(claims).agg(F.sum(F.col("occurrences") - 1).alias("issue_count")), raw)),
-        _one("DQ008", known.agg(F.count_if(F.col("known").isNull()).alias("issue_count"), F.count(F.lit(1)).alias("denominator"))),
-        _one("DQ009", merge_rows(dq_uncovered(claims, enrollment).agg(F.count(F.lit(1)).alias("issue_count")), raw)),
+        _one("DQ001", repeats.agg(F.sum(F.col("rows") - 1).alias("issue_count"), F.sum("rows").alias("denominator"))),
         _one("DQ010", merge_rows(dq_coverage_gaps(enrollment).agg(F.count(F.lit(1)).alias("issue_count")),
                                 enrollment.agg(F.count_distinct("member_id").alias("denominator")))),
-        _one("DQ012", thin_cells(claims, enrollment, params).agg(
-            F.count_if("flagged").alias("issue_count"), F.count(F.lit(1)).alias("denominator"))),
-        _one("DQ013", volume_swings(claims, enrollment, params).agg(
+        _one("DQ012", thin_cells(cells, params).agg(
+            F.count_if("flagged").alias("issue_count"), F.count("provider_org_id").alias("denominator"))),
+        _one("DQ013", volume_swings(cells, params).agg(
             F.count_if("flagged").alias("issue_count"), F.count_if("defined").alias("denominator"))),
     ]
-    out = local_rows.select("check_id", F.col("issue_count").cast("bigint"), F.col("denominator").cast("bigint"))
+    out = by_row.unpivot("denominator", ids, "check_id", "issue_count").select(
+        "check_id", F.col("issue_count").cast("bigint"), F.col("denominator").cast("bigint"))
     for p in parts:
         out = out.unionByName(p)
     return out
@@ -550,10 +551,6 @@ def table_issues(tables: Tables, params: Params = DEFAULT) -> list[DataFrame]:
     found = [
         (DQ001, dq_duplicates(claims), F.col("claim_id"),
          F.concat(F.lit("claim_id on "), F.col("occurrences").cast("string"), F.lit(" rows"))),
-        (DQ008, dq_orphans(claims, enrollment), F.col("claim_id"),
-         F.concat(F.lit("member "), F.col("member_id"), F.lit(" not in enrollment"))),
-        (DQ009, dq_uncovered(claims, enrollment), F.col("claim_id"),
-         F.concat(F.lit("no enrollment in "), F.col("service_month"))),
         (DQ010, dq_coverage_gaps(enrollment), F.col("member_id"),
          F.concat(F.col("months").cast("string"), F.lit(" months enrolled over a "), F.col("span").cast("string"),
                   F.lit("-month span"))),
@@ -576,7 +573,11 @@ def issue_detail(tables: Tables, params: Params = DEFAULT, rules: Sequence[UserR
     for r in [r for r in rules if isinstance(r, UserRule)]:
         entity = "claim" if r.table == "claims" else "member"
         own[r.table].append(([F.lit(v) for v in (r.check_id, r.check_id, r.severity, entity)], F.expr(r.condition), F.lit(r.condition)))
-    found = [_hits(tables.claims, "claim_id", own["claims"]), *table_issues(tables, params),
+    own["claims"] += [
+        (_labels(DQ008), F.col("orphan"), F.concat(F.lit("member "), F.col("member_id"), F.lit(" not in enrollment"))),
+        (_labels(DQ009), F.col("uncovered"), F.concat(F.lit("no enrollment in "), month_label("service_date")))]
+    claims = with_coverage(tables.claims, tables.enrollment, *[F.col(c) for c in tables.claims.columns if c != "member_id"])
+    found = [_hits(claims, "claim_id", own["claims"]), *table_issues(tables, params),
              *[r.findings(tables) for r in rules if isinstance(r, TableRule)]]
     if own["enrollment"]:
         found.append(_hits(tables.enrollment, "member_id", own["enrollment"]))

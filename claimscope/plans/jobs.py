@@ -11,12 +11,13 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimscope.functions.frames import merge_rows
-from claimscope.operators import quality
+from claimscope.operators import growth, quality
 from claimscope.operators.members import member_years
 from claimscope.params import DEFAULT, Params
 from claimscope.plans.catalog import published_claims
@@ -53,12 +54,21 @@ def write_metrics(
     spark: SparkSession, tables: Tables, folder: str, params: Params = DEFAULT, view: str = RAW,
     bases: ViewBases | None = None,
 ) -> DataFrame:
-    """Write the six metric tables of one view under their output names."""
-    if bases is None:
-        with staging(spark, folder) as store:
-            return write_metrics(spark, tables, folder, params, view, stored_view(tables, store, params, view))
-    frames = metric_tables(tables, params, view, bases)
-    return write_outputs(spark, {OUTPUT_NAMES[k]: v for k, v in frames.items()}, folder)
+    """Write the six metric tables of one view under their output names.
+
+    The facts are added up once, by all keys together; the five growth tables come from these sums.
+    """
+    with staging(spark, folder) as store:
+        bases = bases or stored_view(tables, store, params, view)
+        pooled = _with_sums(bases.pooled, store, "pooled", params)
+        payer = pooled if bases.payer is bases.pooled else _with_sums(bases.payer, store, "payer", params)
+        frames = metric_tables(tables, params, view, ViewBases(pooled, payer, bases.cells))
+        return write_outputs(spark, {OUTPUT_NAMES[k]: v for k, v in frames.items()}, folder)
+
+
+def _with_sums(facts: Facts, store: Callable[[DataFrame, str], DataFrame], name: str, params: Params) -> Facts:
+    sums = Facts(store(growth.spend_cells(facts.claims, params), f"{name}_spend"), store(growth.month_cells(facts.enrollment), f"{name}_months"))
+    return replace(facts, sums=sums)
 
 
 def stored_view(tables: Tables, store: Callable[[DataFrame, str], DataFrame], params: Params, view: str) -> ViewBases:

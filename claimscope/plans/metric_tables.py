@@ -29,15 +29,18 @@ OUTPUT_NAMES = {
 def metric_tables(
     tables: Tables, params: Params = DEFAULT, view: str = RAW, bases: ViewBases | None = None,
 ) -> dict[str, DataFrame]:
-    """The six metric tables, keyed by query name. ``bases`` may be passed in already stored."""
+    """The six metric tables, keyed by query name. ``bases`` may be passed in already stored.
+
+    The growth tables take sums of the facts where ``bases`` has them; concentration needs the claims of each member.
+    """
     bases = bases or view_bases(tables, params, normalize_view(view))
-    pooled, payer = bases.pooled, bases.payer
+    pooled, payer = bases.pooled.sums or bases.pooled, bases.payer.sums or bases.payer
     return {
         "payer_growth": growth.payer_growth(payer.claims, payer.enrollment, tables.payer, params, bases.cells),
         "provider_growth": growth.provider_growth(pooled.claims, pooled.enrollment, tables.provider_org, params),
         "lob_growth": growth.lob_growth(pooled.claims, pooled.enrollment, params),
         "category_trends": growth.category_trends(pooled.claims, pooled.enrollment, params),
-        "spend_concentration": concentration.spend_concentration(pooled.claims, params),
+        "spend_concentration": concentration.spend_concentration(bases.pooled.claims, params),
         "program_summary": growth.program_summary(pooled.claims, pooled.enrollment, params),
     }
 

@@ -30,10 +30,11 @@ VIEWS = (RAW, ADJUSTED)
 
 @dataclass(frozen=True)
 class Facts:
-    """Analytic claims and the enrollment they are measured against."""
+    """Analytic claims and the enrollment they are measured against; ``sums`` holds both added up by all growth keys."""
 
     claims: DataFrame
     enrollment: DataFrame
+    sums: Facts | None = None
 
 
 def normalize_view(view: str) -> str:

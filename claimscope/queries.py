@@ -21,7 +21,7 @@ from claimscope.plans import catalog, jobs
 from claimscope.plans.metric_tables import metric_tables as build_metric_tables
 from claimscope.plans.metric_tables import row_counts
 from claimscope.plans.views import ADJUSTED, RAW, flagged_cells, payer_year_facts, pooled_facts
-from claimscope.sources.dimensions import build_dimensions, dimension_usage
+from claimscope.sources.dimensions import dimension_usage
 from claimscope.sources.schemas import CLAIM_COLUMNS
 from claimscope.sources.sinks import output_root
 from claimscope.sources.tables import Tables, load_tables, read_table, table_path
@@ -481,16 +481,14 @@ GROUP BY payer_id
 """
 
 
-def dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lookup tables built from configured lists, in one long table with how often the facts use each key.
+def dimensions(spark: SparkSession, data_dir: str, configured: Tables | None = None) -> DataFrame:
+    """Every entry of the lookup tables in one long table, with how often the facts use it.
 
-    The lists are the folder's own lookup entries, a few hundred in all.
+    ``configured`` are lookups made from lists by ``build_dimensions``; without them the folder's own are taken.
     """
-    t = load_tables(spark, data_dir, ("claims", "enrollment", "payer", "provider_org", "service_category",
-                                      "condition_group"))
-    lists = [[r.asDict() for r in df.collect()] for df in (t.payer, t.provider_org, t.service_category)]
-    built = build_dimensions(spark, *lists, [r.condition_group for r in t.condition_group.collect()])
-    return dimension_usage(built.replace(claims=t.claims, enrollment=t.enrollment))
+    lookups = configured or load_tables(spark, data_dir, ("payer", "provider_org", "service_category", "condition_group"))
+    facts = _tables(spark, data_dir)
+    return dimension_usage(lookups.replace(claims=facts.claims, enrollment=facts.enrollment))
 
 
 def write_sources(spark: SparkSession, data_dir: str) -> DataFrame:

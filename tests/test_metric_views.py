@@ -36,9 +36,11 @@ def test_job_writes_both_views_and_keeps_no_staged_copy(spark, tiny, tmp_path):
     t = load_tables(spark, tiny, ("claims", "enrollment", "payer", "provider_org"))
     out = {(r.view, r.output_name): r.row_count for r in jobs.metric_tables_job(spark, t, str(tmp_path)).collect()}
     assert set(out) == {(v, n) for v in ("raw", "adjusted") for n in OUTPUT_NAMES.values()}
+    names = {written: name for name, written in OUTPUT_NAMES.items()}
+    alone = {view: metric_tables(t, DEFAULT, view) for view in ("raw", "adjusted")}
     for (view, name), rows in out.items():
-        path = tmp_path / name if view == "raw" else tmp_path / view / name
-        assert spark.read.parquet(str(path)).count() == rows
+        written = _rows(spark.read.parquet(str(tmp_path / name if view == "raw" else tmp_path / view / name)))
+        assert len(written) == rows and written == _rows(alone[view][names[name]]), (view, name)
     assert sorted(os.listdir(tmp_path)) == sorted([*OUTPUT_NAMES.values(), "adjusted"])
 
 

@@ -7,9 +7,11 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from claimscope import queries as q
 from claimscope.operators import quality
 from claimscope.plans import catalog, jobs
 from claimscope.sources import releases
+from claimscope.sources.dimensions import build_dimensions
 from claimscope.sources.releases import read_released
 from claimscope.sources.schemas import CLAIMS
 from claimscope.sources.tables import load_tables, read_table
@@ -109,3 +111,16 @@ def test_stored_sql_with_parameters(spark, tiny):
     high = catalog.run_sql(spark, "pmpm_by_payer", {"trunc": 10**9}).collect()
     assert all(a.total_allowed_trunc <= b.total_allowed_trunc for a, b in
                zip(sorted(low, key=lambda r: (r.payer_id, r.year)), sorted(high, key=lambda r: (r.payer_id, r.year))))
+
+
+def test_lookups_come_from_configured_lists(spark, tiny):
+    payers = [{"payer_id": "PAY001", "payer_name": "First", "payer_type": "Commercial", "base_pmpm": 400.0}, {"payer_id": "NEW"}]
+    lookups = build_dimensions(spark, payers, [{"provider_org_id": "ORG0001"}], [{"service_category": "Inpatient", "share": 2.0}], ["Asthma"])
+    assert [tuple(r) for r in lookups.payer.orderBy("payer_id").collect()] == [("NEW", None, None, None, None), ("PAY001", "First", "Commercial", 400.0, None)]
+    used = {(r.dimension, r.key): r for r in q.dimensions(spark, tiny, lookups).collect()}
+    claims = spark.read.parquet(os.path.join(tiny, "claims.parquet"))
+    assert used["payer", "PAY001"].claims_rows == claims.where("payer_id = 'PAY001'").count() > 0 and used["payer", "PAY001"].in_lookup
+    assert (used["payer", "NEW"].claims_rows, used["payer", "NEW"].in_lookup) == (0, True)
+    assert not used["payer", "PAY002"].in_lookup and not used["service_category", "Pharmacy"].in_lookup
+    own = q.dimensions(spark, tiny).where("in_lookup").groupBy("dimension").count().collect()
+    assert {r.dimension: r["count"] for r in own} == {"payer": 10, "provider_org": 300, "service_category": 8, "condition_group": 9}
