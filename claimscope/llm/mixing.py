@@ -3,7 +3,7 @@
 A word is coded as yes-or-no decisions down a Huffman tree of the commonest words; all others share one
 leaf and are told apart by their corpus counts. Several predictors, each a hashed table of how decisions
 went after some context, give a probability for every decision. They are combined in the logistic domain
-by weights that a gate picks by how much the contexts have seen; weights and a last correction adapt online
+by weights that a gate picks by how much the contexts have seen; weights and a last correction adapt every few words
 through each whole text, many texts side by side. They start from what they come to on average over the
 training texts.
 """
@@ -25,7 +25,8 @@ from claimscope.llm.tables import stored
 
 COMMON_WORDS = 1 << 14
 SLOTS = 1 << 19
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
+WORDS_A_STEP = 8  # after which a text's weights move
 GATES, STEPS = 4, 12
 WEIGHT_RATE, STEP_RATE = 0.002, 0.02
 END = xxh64_intdigest(b"") - 2**63
@@ -155,7 +156,7 @@ class Mixer:
         size = np.diff(bounds)
         longest = np.argsort(-size, kind="stable")
         lane = np.repeat(np.argsort(longest), size)
-        step = np.arange(len(leaves)) - np.repeat(bounds[:-1], size)
+        step = (np.arange(len(leaves)) - np.repeat(bounds[:-1], size)) // WORDS_A_STEP
         order = np.lexsort((lane, step))
         contexts = [c[order] for c in _contexts(leaves, bounds, len(self.tree.words))]
         at, nodes, turns = self.tree.decisions(leaves[order])
@@ -171,8 +172,8 @@ class Mixer:
         x = np.stack(inputs, axis=1)
         lanes = lane[order][at]
         weights, steps = np.tile(self.weights, (len(size), 1)), np.tile(self.steps, len(size))
-        active = np.bincount(step)
-        ends = np.searchsorted(at, np.concatenate([[0], np.cumsum(active)]))
+        active = np.searchsorted(-size[longest], -WORDS_A_STEP * np.arange(step.max(initial=-1) + 1))  # texts that reach each step
+        ends = np.searchsorted(at, np.concatenate([[0], np.cumsum(np.bincount(step))]))
         logs, buckets, cell = np.zeros(len(at), np.float32), lanes * STEPS, lanes * GATES + gate
         for n, a, b in zip(active.tolist(), ends[:-1].tolist(), ends[1:].tolist(), strict=True):
             now, own, turn, bucket = x[a:b], cell[a:b], turns[a:b], buckets[a:b]
