@@ -1,9 +1,10 @@
 """Main text of web pages by wrapper induction.
 
-All pages are parsed into trees of block elements. Blocks that read the same at the same place on most of a
-host's articles are its template, unless simple tree matching of a few of those articles shows them in
-slots that don't correspond; the other slots hold what varies. A page's text is its varying slots, without those that menus, adverts, forms,
-comments and the like occupy by their element or class, and within its article where it marks one.
+All pages are parsed into trees of block elements, and each is aligned with one page of its host by simple
+tree matching. Blocks that read the same at the same place on most of a host's articles are its template,
+unless they stand in slots that don't correspond; the other slots hold what varies. A page's text is its
+varying slots, without those that menus, adverts, forms, comments and the like occupy by their element or
+class, and within its article where it marks one.
 """
 
 from __future__ import annotations
@@ -13,17 +14,15 @@ from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from claimscope.llm.tables import stored
+from claimscope.llm.tables import new_folder, remove, stored
 
-ALIGNED_PAGES, LEAST_ARTICLES = 8, 4
+LEAST_ARTICLES = 4
 OWN_SHARE = 0.1
-DEEPEST = 60
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6"
@@ -131,92 +130,196 @@ def _mark(node: Node, text: str) -> int:
     return xxh64_intdigest(f"{node.path} {text}") >> 1
 
 
-def aligned(a: Node, b: Node, depth: int = 0) -> tuple[int, list[tuple[Node, Node]]]:
-    """Simple tree matching: the most nodes that two trees share in order, and the pairs of them."""
-    if a.label != b.label or depth > DEEPEST:
-        return 0, []
-    rows, columns = len(a.children), len(b.children)
-    pairs = {(i, j): aligned(x, y, depth + 1) for i, x in enumerate(a.children) for j, y in enumerate(b.children) if x.label == y.label}
-    most = np.zeros((rows + 1, columns + 1), np.int64)
-    for i in range(1, rows + 1):
-        for j in range(1, columns + 1):
-            most[i, j] = max(most[i - 1, j], most[i, j - 1], most[i - 1, j - 1] + pairs.get((i - 1, j - 1), (0,))[0])
-    matched, i, j = [(a, b)], rows, columns
-    while i and j:
-        if most[i, j] == most[i - 1, j]:
-            i -= 1
-        elif most[i, j] == most[i, j - 1]:
-            j -= 1
-        else:
-            i, j = i - 1, j - 1
-            matched += pairs[i, j][1]
-    return int(most[-1, -1]) + 1, matched
-
-
-def confirmed(htmls: list[str], shared: list[int]) -> list[int]:
-    """The shared marks, without those that two of the pages have but in slots that never correspond."""
-    marks = set(shared)
-    first, *others = map(Page, htmls)
-    own = {_mark(node, text) for node, text, _ in first.blocks} & marks
-    met, matched = set(), set()
-    for other in others:
-        met |= own & {_mark(node, text) for node, text, _ in other.blocks}
-        matched |= {_mark(a, text) for a, b in aligned(first.root, other.root)[1] for text in a.texts if text in b.texts}
-    return sorted(marks - (met - matched))
-
+class Outline:
+    """A page's tree by structure: each node's size and shape, and what it reads like with all below it."""
+
+    def __init__(self, page: Page):
+        self.root = page.root
+        order = [page.root]
+        for node in order:
+            order += node.children
+        self.size: dict[Node, int] = {}
+        self.shape: dict[Node, int] = {}
+        self.content: dict[Node, int] = {}
+        for node in reversed(order):
+            self.size[node] = 1 + sum(self.size[c] for c in node.children)
+            self.shape[node] = hash((node.label, *[self.shape[c] for c in node.children]))
+            self.content[node] = hash((node.label, *node.texts, *[self.content[c] for c in node.children]))
+
+
+def _best_in_order(weights: np.ndarray | list[np.ndarray], columns: int) -> tuple[int, list[tuple[int, int]]]:
+    """The heaviest pairs of rows and columns that keep the order of both, and their total weight."""
+    best, used, grown = np.zeros(columns + 1, np.int64), [], []
+    for row in weights:
+        now = best.copy()
+        np.maximum(best[1:], best[:-1] + row, out=now[1:])
+        now = np.maximum.accumulate(now)
+        used.append(np.packbits(now > best))
+        grown.append(np.packbits(np.diff(now, prepend=0) > 0))
+        best = now
+    pairs, column = [], columns
+    for row in range(len(used) - 1, -1, -1):
+        if used[row][column >> 3] >> (7 - (column & 7)) & 1:
+            column = int(np.flatnonzero(np.unpackbits(grown[row][: (column >> 3) + 1])[: column + 1])[-1]) - 1
+            pairs.append((row, column))
+    return int(best[-1]), pairs
+
+
+class Alignment:
+    """Simple tree matching of two pages: the most nodes that both have in the same order and nesting.
+
+    Among equals, subtrees that read the same go together. Children alike at either end of their lists are
+    paired first, which never costs a match; so are subtrees of one shape when sizes are compared.
+    """
 
-def page_marks(pages: DataFrame) -> DataFrame:
-    """(host, page, marks, sizes): the text blocks of each different page of a host, the longest first."""
+    def __init__(self, a: Outline, b: Outline):
+        self.a, self.b = a, b
+        self.shared: dict[tuple[int, int], int] = {}
+
+    @staticmethod
+    def _middle(xs: list[Node], ys: list[Node], x_key: dict[Node, int], y_key: dict[Node, int]) -> tuple[int, int, int]:
+        """How many children are alike at the start, and where the rest ends in either list."""
+        start, i, j = 0, len(xs), len(ys)
+        while start < min(i, j) and x_key[xs[start]] == y_key[ys[start]]:
+            start += 1
+        while min(i, j) > start and x_key[xs[i - 1]] == y_key[ys[j - 1]]:
+            i, j = i - 1, j - 1
+        return start, i, j
+
+    def _rows(self, xs: list[Node], ys: list[Node]) -> Iterator[np.ndarray]:
+        """Nodes that each of ``xs`` shares with each of ``ys``, counted once for each two shapes."""
+        shapes, columns = np.unique([self.b.shape[y] for y in ys], return_inverse=True)
+        one = {self.b.shape[y]: y for y in ys}
+        rows: dict[int, np.ndarray] = {}
+        for x in xs:
+            shape = self.a.shape[x]
+            if shape not in rows:
+                rows[shape] = np.array([self._known(x, one[s]) for s in shapes.tolist()])[columns]
+            yield rows[shape]
+
+    def _known(self, x: Node, y: Node) -> int | None:
+        if x.label != y.label:
+            return 0
+        if self.a.shape[x] == self.b.shape[y]:
+            return self.a.size[x]
+        if not x.children or not y.children:
+            return 1
+        return self.shared.get((self.a.shape[x], self.b.shape[y]))
+
+    def _count(self, pairs: list[tuple[Node, Node]]) -> None:
+        """Find how many nodes the pairs' subtrees share, from the deepest up."""
+        while pairs:
+            x, y = pairs[-1]
+            if self._known(x, y) is not None:
+                pairs.pop()
+                continue
+            start, i, j = self._middle(x.children, y.children, self.a.shape, self.b.shape)
+            xs, ys = x.children[start:i], y.children[start:j]
+            unknown = self._unknown(xs, ys)
+            if unknown:
+                pairs += unknown
+                continue
+            alike = sum(self.a.size[c] for c in x.children[:start] + x.children[i:])
+            self.shared[self.a.shape[x], self.b.shape[y]] = 1 + alike + (_best_in_order(self._rows(xs, ys), len(ys))[0] if xs and ys else 0)
+
+    def _unknown(self, xs: list[Node], ys: list[Node]) -> list[tuple[Node, Node]]:
+        """One pair for each two shapes among the nodes whose shared size isn't known yet."""
+        left, right = {self.a.shape[x]: x for x in xs}, {self.b.shape[y]: y for y in ys}
+        return [(x, y) for x in left.values() for y in right.values() if self._known(x, y) is None]
+
+    def pairs(self) -> Iterator[tuple[Node, Node]]:
+        """The matched nodes, parents before children."""
+        todo = [(self.a.root, self.b.root)]
+        while todo:
+            a, b = todo.pop()
+            yield a, b
+            start, i, j = self._middle(a.children, b.children, self.a.content, self.b.content)
+            todo += zip(a.children[:start] + a.children[i:], b.children[:start] + b.children[j:], strict=True)
+            xs, ys = a.children[start:i], b.children[start:j]
+            if len(xs) == len(ys) == 1:
+                todo += [(xs[0], ys[0])] if xs[0].label == ys[0].label else []
+            elif xs and ys:
+                self._count(self._unknown(xs, ys))
+                content = np.array([self.b.content[y] for y in ys])
+                weights = (2 * row + ((content == self.a.content[x]) & (row > 0)) for x, row in zip(xs, self._rows(xs, ys), strict=True))
+                todo += [(xs[m], ys[n]) for m, n in _best_in_order(weights, len(ys))[1]]
+
+
+def corresponding(page: Page, other: Page, outline: Outline) -> dict[int, bool]:
+    """The page's blocks that the other page has at the same path too: whether they stand in slots that correspond."""
+    both = {_mark(node, text) for node, text, _ in page.blocks} & {_mark(node, text) for node, text, _ in other.blocks}
+    if not both:
+        return {}
+    same = {_mark(a, text) for a, b in Alignment(Outline(page), outline).pairs() for text in a.texts if text in b.texts}
+    return {mark: mark in same for mark in both}
+
+
+def page_blocks(pages: DataFrame) -> DataFrame:
+    """(host, page, blocks): the text blocks of each different page of a host, the longest first.
+
+    A block has its mark, its size, and whether it corresponds to the same block of the host's page of median
+    length; null if that page lacks it. Half of the pages are as long as that one, so handing it to each page
+    at most triples what is read.
+    """
+    keyed = pages.where("host <> '' and html is not null").select("host", F.xxhash64("html").alias("page"), F.length("html").alias("size"), "html")
+    median = keyed.groupBy("host").agg(F.expr("percentile_disc(0.5) within group (order by size)").cast("int").alias("size"))
+    chosen = keyed.join(median, ["host", "size"]).groupBy("host").agg(F.min("page").alias("page"))
+    models = stored(keyed.join(chosen, ["host", "page"]).select("host", F.col("html").alias("model")).dropDuplicates(["host"]))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            marks, sizes = [], []
-            for html in batch.column("html").to_pylist():
-                found = sorted({_mark(node, text): len(text) for node, text, _ in Page(html).blocks}.items(), key=lambda b: (-b[1], b[0]))
-                marks.append([m for m, _ in found])
-                sizes.append([n for _, n in found])
-            yield pa.record_batch([batch.column("host"), batch.column("page"), pa.array(marks, pa.list_(pa.int64())), pa.array(sizes, pa.list_(pa.int32()))], ["host", "page", "marks", "sizes"])
-
-    keyed = pages.where("host <> '' and html is not null").select("host", F.xxhash64("html").alias("page"), "html")
-    return keyed.mapInArrow(scan, "host string, page long, marks array<long>, sizes array<int>").where("size(marks) > 0").dropDuplicates(["host", "page"])
+            coded = batch.column("model").dictionary_encode()
+            models = [(html, page, Outline(page)) for html in coded.dictionary.to_pylist() for page in [Page(html)]]
+            blocks = []
+            for html, at in zip(batch.column("html").to_pylist(), coded.indices.to_pylist(), strict=True):
+                page = Page(html)
+                model, other, outline = models[at]
+                places = {} if html == model else corresponding(page, other, outline)
+                found = sorted({_mark(node, text): len(text) for node, text, _ in page.blocks}.items(), key=lambda b: (-b[1], b[0]))
+                blocks.append([{"mark": m, "size": n, "placed": places.get(m)} for m, n in found])
+            kind = pa.list_(pa.struct([("mark", pa.int64()), ("size", pa.int32()), ("placed", pa.bool_())]))
+            yield pa.record_batch([batch.column("host"), batch.column("page"), pa.array(blocks, kind)], ["host", "page", "blocks"])
+
+    found = keyed.join(models, "host").select("host", "page", "html", "model")
+    found = found.mapInArrow(scan, "host string, page long, blocks array<struct<mark: long, size: int, placed: boolean>>")
+    return found.where("size(blocks) > 0").dropDuplicates(["host", "page"])
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
     """(host, template): marks of the text blocks that at least half of a host's articles share.
 
+    A block that stands in slots that don't correspond on most pages isn't part of it.
     Pages are told apart by their longest block that most pages of the host don't have. Where such blocks are
     under a tenth of the text, the longest of all decides: copies of one article that differ in a detail
     count once, so that their text isn't taken for the template. A host needs four articles to have one.
     """
-    found = stored(page_marks(pages))
+    folder = new_folder(pages.sparkSession)
+    found = stored(page_blocks(pages), folder)
     counts = found.groupBy("host").agg(F.count("*").alias("pages")).where(F.col("pages") >= LEAST_ARTICLES)
-    common = found.select("host", F.explode("marks").alias("mark")).groupBy("host", "mark").agg(F.count("*").alias("n")).join(counts, "host")
-    common = common.where("2 * n >= pages").groupBy("host").agg(F.collect_list("mark").alias("common"))
+    common = found.select("host", F.inline("blocks")).groupBy("host", "mark")
+    common = common.agg(F.count("*").alias("n"), F.count("placed").alias("met"), F.count_if("placed").alias("placed")).join(counts, "host")
+    common = stored(common.where("2 * n >= pages and 2 * placed >= met").groupBy("host").agg(F.collect_list("mark").alias("common")))
 
-    own = F.filter(F.arrays_zip("marks", "sizes"), lambda b: ~F.array_contains("common", b["marks"]))
-    total = lambda blocks, size: F.aggregate(blocks, F.lit(0).cast("long"), lambda n, b: n + size(b))
+    own = F.filter("blocks", lambda b: ~F.array_contains("common", b["mark"]))
+    total = lambda blocks: F.aggregate(blocks, F.lit(0).cast("long"), lambda n, b: n + b["size"])
     told = found.join(common, "host").withColumn("own", own)
-    enough = total(F.col("own"), lambda b: b["sizes"]) >= OWN_SHARE * total(F.col("sizes"), lambda n: n)
-    article = F.when(enough & (F.size("own") > 0), F.get("own", F.lit(0))["marks"]).otherwise(F.get("marks", F.lit(0)))
-    told = told.select("host", article.alias("article"), "page", F.array_intersect("marks", "common").alias("marks"))
-    articles = stored(told.groupBy("host", "article").agg(F.min("page").alias("page"), F.array_distinct(F.flatten(F.collect_set("marks"))).alias("marks")))
-
-    needed = articles.groupBy("host").agg(F.count("*").alias("articles")).where(F.col("articles") >= LEAST_ARTICLES)
-    shared = articles.select("host", F.explode("marks").alias("mark")).groupBy("host", "mark").agg(F.count("*").alias("n")).join(needed, "host")
-    shared = shared.where("2 * n >= articles").groupBy("host").agg(F.collect_list("mark").alias("shared"))
-    order = Window.partitionBy("host").orderBy("page")
-    few = articles.select("host", "page", F.row_number().over(order).alias("n")).where(F.col("n") <= ALIGNED_PAGES).join(shared, "host")
-    sample = pages.withColumn("page", F.xxhash64("html")).join(few, ["host", "page"]).select("host", "page", "html", "shared").dropDuplicates(["host", "page"])
-
-    def confirm(rows: pd.DataFrame) -> pd.DataFrame:
-        htmls = rows.sort_values("page")["html"].tolist()
-        return pd.DataFrame({"host": rows["host"].iloc[:1], "template": [confirmed(htmls, rows["shared"].iloc[0].tolist())]})
-
-    return sample.groupBy("host").applyInPandas(confirm, "host string, template array<long>")
+    enough = (total(F.col("own")) >= OWN_SHARE * total(F.col("blocks"))) & (F.size("own") > 0)
+    article = F.when(enough, F.get("own", F.lit(0))["mark"]).otherwise(F.get("blocks", F.lit(0))["mark"])
+    told = told.select("host", article.alias("article"), F.array_intersect("blocks.mark", "common").alias("marks"))
+    needed = told.select("host", "article").distinct().groupBy("host").agg(F.count("*").alias("articles")).where(F.col("articles") >= LEAST_ARTICLES)
+    shared = told.select("host", "article", F.explode("marks").alias("mark")).distinct().groupBy("host", "mark").agg(F.count("*").alias("n"))
+    shared = shared.join(needed, "host").where("2 * n >= articles")
+    templates = stored(shared.groupBy("host").agg(F.collect_list("mark").alias("template")))
+    remove(pages.sparkSession, folder)
+    return templates
 
 
 def main_text(pages: DataFrame) -> DataFrame:
-    """(page_id, url, text) of every page; a null or empty page, or one without an article, has empty text."""
+    """(page_id, url, text) of every page; a null or empty page, or one without an article, has empty text.
+
+    Templates are a written table of known size, so Spark hands a small one to every task and splits large hosts
+    in the join with a big one.
+    """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
     pages = pages.select("page_id", "url", "html", host.alias("host"))
 
