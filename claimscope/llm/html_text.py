@@ -286,12 +286,12 @@ def page_blocks(pages: DataFrame) -> DataFrame:
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
-    """(host, template): marks of the text blocks that at least half of a host's articles share.
+    """(host, template): marks of the text blocks that at least half of a host's articles share, and at least four.
 
     A block that stands in slots that don't correspond on most pages isn't part of it.
     Pages are told apart by their longest block that most pages of the host don't have. Where such blocks are
     under a tenth of the text, the longest of all decides: copies of one article that differ in a detail
-    count once, so that their text isn't taken for the template. A host needs four articles to have one.
+    count once, so that their text isn't taken for the template. A passage that two or three articles quote isn't either.
     """
     folder = new_folder(pages.sparkSession)
     found = stored(page_blocks(pages), folder)
@@ -306,9 +306,9 @@ def host_templates(pages: DataFrame) -> DataFrame:
     enough = (total(F.col("own")) >= OWN_SHARE * total(F.col("blocks"))) & (F.size("own") > 0)
     article = F.when(enough, F.get("own", F.lit(0))["mark"]).otherwise(F.get("blocks", F.lit(0))["mark"])
     told = told.select("host", article.alias("article"), F.array_intersect("blocks.mark", "common").alias("marks"))
-    needed = told.select("host", "article").distinct().groupBy("host").agg(F.count("*").alias("articles")).where(F.col("articles") >= LEAST_ARTICLES)
+    needed = told.select("host", "article").distinct().groupBy("host").agg(F.count("*").alias("articles"))
     shared = told.select("host", "article", F.explode("marks").alias("mark")).distinct().groupBy("host", "mark").agg(F.count("*").alias("n"))
-    shared = shared.join(needed, "host").where("2 * n >= articles")
+    shared = shared.where(F.col("n") >= LEAST_ARTICLES).join(needed, "host").where("2 * n >= articles")
     templates = stored(shared.groupBy("host").agg(F.collect_list("mark").alias("template")))
     remove(pages.sparkSession, folder)
     return templates

@@ -54,9 +54,12 @@ def test_hosts_without_telling_elements_keep_only_what_varies(spark):
     page = lambda parts: "<div><div>Home</div><div>News</div></div><div>" + "".join(f"<div>{p}</div>" for p in parts) + "<div>Share this</div></div><div>Imprint</div>"
     rows = [(i, f"http://plain/{i}", page(parts), "x", 1) for i, parts in enumerate(stories)]
     rows += [(100 + i, "http://few/", page(stories[i]), "x", 1) for i in range(3)] + [(200, None, page(["lone"]), None, None), (201, "http://plain/", None, None, None)]
+    quoting = [[*stories[i], "A quoted passage"] if i < 3 else stories[i] for i in range(5)]
+    rows += [(300 + i, f"http://quotes/{i}", page(parts), "x", 1) for i, parts in enumerate(quoting)]
     table = spark.createDataFrame(rows, "page_id long, url string, html string, template string, size int")
     found = {r.page_id: r.text for r in main_text(table).collect()}
     assert [found[i] for i in range(30)] == [" ".join(parts) for parts in stories]
+    assert [found[300 + i] for i in range(5)] == [" ".join(parts) for parts in quoting]
     assert found[100] == f"Home News {' '.join(stories[0])} Share this Imprint"  # three pages don't make a template
     assert (found[200], found[201]) == ("Home News lone Share this Imprint", "")
     assert main_text(table.limit(0)).count() == 0
