@@ -263,7 +263,7 @@ def page_blocks(pages: DataFrame) -> DataFrame:
     """
     keyed = pages.where("host <> '' and html is not null").select("host", F.xxhash64("html").alias("page"), F.length("html").alias("size"), "html")
     median = keyed.groupBy("host").agg(F.expr("percentile_disc(0.5) within group (order by size)").cast("int").alias("size"))
-    chosen = keyed.join(median, ["host", "size"]).groupBy("host").agg(F.min("page").alias("page"))
+    chosen = stored(keyed.join(median, ["host", "size"]).groupBy("host").agg(F.min("page").alias("page")))
     models = stored(keyed.join(chosen, ["host", "page"]).select("host", F.col("html").alias("model")).dropDuplicates(["host"]))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
