@@ -3,7 +3,8 @@
 A document holds an item if it has at least ``threshold`` of the item's distinct word shingles. Items are
 partitioned by size; each size class has its own sketch length, long enough that a document which holds
 an item must share a known number of the item's smallest shingle hashes, however long the document is.
-Those that do are verified on the item's whole shingle set.
+Those that do are verified on the item's whole shingle set. An item shorter than a shingle is held by the
+documents that have its words in a row.
 """
 
 from __future__ import annotations
@@ -20,25 +21,32 @@ from pyspark.sql import functions as F
 
 BLOCK_TEXT_BYTES = 8 << 20
 SLICE_BYTES = 16 << 20
+UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"  # scripts that don't part words by spaces
 
 
 def _words(texts: pa.Array) -> pa.Array:
-    """Lower-cased runs of letters, marks and digits; a list per text."""
-    plain = pc.replace_substring_regex(pc.utf8_lower(pc.fill_null(texts, "").cast(pa.large_string())), r"[^\p{L}\p{M}\p{N}]+", " ")
+    """Lower-cased runs of letters, marks and digits, characters where words have no spaces; a list per text."""
+    parted = pc.replace_substring_regex(pc.utf8_lower(pc.fill_null(texts, "").cast(pa.large_string())), UNSPACED, r" \1 ")
+    plain = pc.replace_substring_regex(parted, r"[^\p{L}\p{M}\p{N}]+", " ")
     return pc.split_pattern(pc.utf8_trim_whitespace(plain), " ")
 
 
 class ItemIndex:
     """Sketches and whole shingle sets of one block of test items."""
 
-    def __init__(self, item_ids: list[int], texts: list[str], width: int, threshold: float):
+    def __init__(self, item_ids: list[int], texts: list[str], width: int, threshold: float, short_items: bool = False):
         self.width, self.threshold = width, threshold
         words = _words(pa.array(texts, pa.string()))
         self.vocabulary = words.flatten().unique()
         self.factors = np.random.default_rng(7).integers(1, 2**63, width, np.uint64) | np.uint64(1)
-        codes, owner = self._shingles(words)
-        pairs = np.unique(np.stack([owner.astype(np.uint64), self._hash(codes)]), axis=1) if len(owner) else np.zeros((2, 0), np.uint64)
-        owner, hashes = pairs[0].astype(np.int64), pairs[1]
+        owner, hashes = self._hashes(words, width)
+        n_words = pc.list_value_length(words).to_numpy(zero_copy_only=False) * (pc.list_element(words, 0).to_numpy(zero_copy_only=False) != "")
+        self.short = {}
+        for n in range(1, width if short_items else 1):
+            rows = np.flatnonzero(n_words == n)
+            if len(rows):
+                at, sequences = self._hashes(words.take(pa.array(rows)), n)
+                self.short[n] = self._by_hash(sequences, rows[at])
         self.sizes = np.bincount(owner, minlength=len(texts))
         self.item_ids = np.array(item_ids, np.int64)
         missing = np.array([floor((1 - threshold) * n + 1e-9) for n in self.sizes])
@@ -50,25 +58,31 @@ class ItemIndex:
         in_sketch = rank < sketch[owner]
         self.sketches, self.whole = self._by_hash(hashes[in_sketch], owner[in_sketch]), self._by_hash(hashes, owner)
 
-    def _shingles(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _hashes(self, words: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """(row, hash) of each row's different shingles of known words."""
+        codes, row = self._shingles(words, width)
+        pairs = np.unique(np.stack([row.astype(np.uint64), self._hash(codes)]), axis=1) if len(row) else np.zeros((2, 0), np.uint64)
+        return pairs[0].astype(np.int64), pairs[1]
+
+    def _shingles(self, words: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
         """Vocabulary codes of each shingle that has only known words, and the row it is in."""
         bounds = words.offsets.to_numpy()
         bounds = bounds - bounds[0]
         known = pc.fill_null(pc.index_in(words.flatten(), value_set=self.vocabulary), -1).to_numpy(zero_copy_only=False)
-        n = len(known) - self.width + 1
+        n = len(known) - width + 1
         if n <= 0:
-            return np.zeros((0, self.width), np.int64), np.zeros(0, np.int64)
+            return np.zeros((0, width), np.int64), np.zeros(0, np.int64)
         at = np.ones(n, bool)
-        for k in range(self.width):
+        for k in range(width):
             at &= known[k : k + n] >= 0
         at = np.flatnonzero(at)
         row = np.searchsorted(bounds, at, "right") - 1
-        inside = at + self.width <= bounds[row + 1]
+        inside = at + width <= bounds[row + 1]
         at, row = at[inside], row[inside]
-        return known[at[:, None] + np.arange(self.width)], row
+        return known[at[:, None] + np.arange(width)], row
 
     def _hash(self, codes: np.ndarray) -> np.ndarray:
-        x = ((codes.astype(np.uint64) + np.uint64(1)) * self.factors).sum(1, dtype=np.uint64)
+        x = ((codes.astype(np.uint64) + np.uint64(1)) * self.factors[: codes.shape[1]]).sum(1, dtype=np.uint64)
         x = (x ^ (x >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
         return x ^ (x >> np.uint64(29))
 
@@ -88,25 +102,30 @@ class ItemIndex:
 
     def search(self, texts: pa.Array) -> list[tuple[int, int, float]]:
         """(row, item_id, containment) of every item that a text holds."""
-        codes, row = self._shingles(_words(texts))
+        words, held = _words(texts), []
+        for n, table in self.short.items():
+            row, hashes = self._hashes(words, n)
+            if len(row):
+                rows, items, _ = self._met(table, hashes, row)
+                held += [(r, i, 1.0) for r, i in zip(rows.tolist(), self.item_ids[items].tolist(), strict=True)]
+        row, hashes = self._hashes(words, self.width)
         if not len(row):
-            return []
-        row, hashes = np.unique(np.stack([row.astype(np.uint64), self._hash(codes)]), axis=1)
-        row = row.astype(np.int64)
+            return held
         found, item, shared = self._met(self.sketches, hashes, row)
         likely = shared >= self.needed[item]
         candidates = set(zip(found[likely].tolist(), item[likely].tolist(), strict=True))
         some = np.isin(row, found[likely])
         rows, items, shared = self._met(self.whole, hashes[some], row[some])
         share = shared / self.sizes[items]
-        return [(r, int(self.item_ids[i]), s) for r, i, s in zip(rows.tolist(), items.tolist(), share.tolist(), strict=True) if s >= self.threshold - 1e-9 and (r, i) in candidates]
+        return held + [(r, int(self.item_ids[i]), s) for r, i, s in zip(rows.tolist(), items.tolist(), share.tolist(), strict=True) if s >= self.threshold - 1e-9 and (r, i) in candidates]
 
 
-def contained_items(documents: DataFrame, items: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
+def contained_items(documents: DataFrame, items: DataFrame, width: int = 5, threshold: float = 0.8, short_items: bool = False) -> DataFrame:
     """(doc_id, item_id, containment) of each test item that a document holds.
 
     Items are taken in blocks of bounded size, each searched for in all documents. An item with fewer
-    words than a shingle, or a null text, matches nothing; so does a null document text.
+    words than a shingle is searched for only with ``short_items``: a common word or two say little about
+    where a document comes from. Null texts and those without a word match nothing.
     """
     items = items.select(F.col("item_id").cast("long"), "text").where("text is not null and item_id is not null").distinct()
     blocks = ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / BLOCK_TEXT_BYTES)
@@ -114,7 +133,7 @@ def contained_items(documents: DataFrame, items: DataFrame, width: int = 5, thre
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow().to_pandas()
         if len(rows):
-            index = ItemIndex(rows["item_id"].tolist(), rows["text"].tolist(), width, threshold)
+            index = ItemIndex(rows["item_id"].tolist(), rows["text"].tolist(), width, threshold, short_items)
             found = found.unionByName(documents.select("doc_id", "text").mapInArrow(_searcher(index), found.schema))
     return found.groupBy("doc_id", "item_id").agg(F.max("containment").alias("containment"))
 

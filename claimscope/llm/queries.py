@@ -35,7 +35,7 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every benchmark item that a document holds."""
-    return decontaminate.contained_items(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+    return decontaminate.contained_items(read(spark, folder, "documents"), read(spark, folder, "benchmark"), short_items=True)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
