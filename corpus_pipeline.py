@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from claimscope.llm import decontaminate, language, packing, simhash, suffixes
 from claimscope.llm.queries import tokenizer_file
-from claimscope.llm.tables import read, stored
+from claimscope.llm.tables import new_folder, read, remove, stored
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,8 +67,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, keeping each stage's result in the shared folder."""
-    docs = read(spark, sf_dir, "documents")
+    """Apply all stages to the folder's documents; each stage's result is kept in the shared folder until the next is written."""
+    docs, before = read(spark, sf_dir, "documents"), None
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+        folder = new_folder(spark)
+        docs = stored(stage(spark, docs, sf_dir), folder)
+        if before:
+            remove(spark, before)
+        before = folder
     return docs
