@@ -11,7 +11,7 @@ from claimscope import queries
 from claimscope.operators import cleaning
 
 CLAIMS = 4000
-QUERIES = ["metric_tables", "completed_spend", "analytic_claims", "category_trends", "cost_growth", "provider_growth", "facility_case_mix", "lob_growth", "payer_growth", "spend", "program_summary", "sql_category_trends", "sql_payer_pmpm", "cagr", "rolling_growth"]
+QUERIES = ["metric_tables", "completed_spend", "analytic_claims", "category_trends", "cost_growth", "provider_growth", "facility_case_mix", "lob_growth", "payer_growth", "spend", "program_summary", "sql_category_trends", "sql_payer_pmpm", "cagr", "rolling_growth", "lorenz_points"]
 
 
 @pytest.fixture(scope="module")
