@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 
 from claimscope import queries
 from claimscope.operators import cleaning
+from claimscope.params import DEFAULT
+from claimscope.plans import catalog, jobs
+from claimscope.sources.tables import load_tables
+from claimscope.streaming import arrivals
 
 CLAIMS = 4000
 QUERIES = ["metric_tables", "completed_spend", "analytic_claims", "category_trends", "cost_growth", "provider_growth", "facility_case_mix", "lob_growth", "payer_growth", "spend", "program_summary", "sql_category_trends", "sql_payer_pmpm", "cagr", "rolling_growth", "lorenz_points"]
@@ -23,9 +27,9 @@ def folder(spark, tmp_path_factory):
     claims = spark.range(CLAIMS).selectExpr(
         "'C' || id claim_id", member, *keys, f"{day} service_date", f"date_format({day}, 'yyyy-MM') enrollment_month", "'Lab' service_category", "'None' condition_group",
         *[f"cast(id % 500 as decimal(18,2)) {c}" for c in ("allowed_amount", "paid_amount")], "cast(0 as decimal(18,2)) member_cost_share",
-        "'Paid' claim_status", f"date_add({day}, 20) received_date", "id batch_id")
-    extra = claims.where("batch_id = 7").withColumn("batch_id", F.lit(CLAIMS).cast("long")).unionByName(
-        claims.where("batch_id = 8").withColumns({"claim_id": F.lit("C-unknown"), "member_id": F.lit("nobody")}))
+        "'Paid' claim_status", f"date_add({day}, 20) received_date", "id div 100 batch_id")
+    extra = claims.where("claim_id = 'C7'").withColumn("batch_id", F.lit(CLAIMS).cast("long")).unionByName(
+        claims.where("claim_id = 'C8'").withColumns({"claim_id": F.lit("C-unknown"), "member_id": F.lit("nobody")}))
     months = spark.range(720).selectExpr(
         member, *keys, "(2021 + id div 240) year", "format_string('%d-%02d', 2021 + id div 240, id div 20 % 12 + 1) enrollment_month", "'40-49' age_band")
     tables = {
@@ -73,10 +77,30 @@ def test_only_ids_are_shuffled(spark, folder, no_small_tables, name):
     assert shuffled_rows(getattr(queries, name)(spark, folder)) < 1.5 * CLAIMS
 
 
+def test_published_claims_are_not_shuffled(spark, folder, no_small_tables):
+    tables = load_tables(spark, folder, ("claims", "enrollment"))
+    assert shuffled_rows(catalog.published_claims(tables)) < 1.5 * CLAIMS
+
+
+def test_claims_stored_for_metrics_are_not_shuffled(spark, folder, no_small_tables):
+    shuffled = []
+    store = lambda df, name: shuffled.append(shuffled_rows(df)) or df
+    jobs.stored_view(load_tables(spark, folder, ("claims", "enrollment")), store, DEFAULT, "raw")
+    assert 0 < sum(shuffled) < 1.5 * CLAIMS
+
+
+def test_arrived_claims_are_not_shuffled(spark, folder, no_small_tables, tmp_path):
+    claims = load_tables(spark, folder, ("claims",)).claims
+    arrivals.with_counts(claims).withColumn(arrivals.ROW, F.monotonically_increasing_id()).write.parquet(str(tmp_path / "arrived"))
+    marked = arrivals.mark_arrivals(spark.read.parquet(str(tmp_path / "arrived")))
+    assert shuffled_rows(marked) < 0.5 * CLAIMS
+    assert [(r.claim_id, r.batch_id) for r in marked.where("duplicate").collect()] == [("C7", CLAIMS)]
+
+
 def test_cleaning_is_the_same_when_every_key_is_marked(spark, folder, monkeypatch):
     tables = [spark.read.parquet(os.path.join(folder, f"{t}.parquet")) for t in ("claims", "enrollment")]
     rows = lambda: sorted(map(tuple, cleaning.analytic_claims(*tables).collect()))
     found = rows()
     monkeypatch.setattr("claimscope.functions.key_marks.WORDS", 1)
     assert rows() == found
-    assert len(found) == CLAIMS and next(r for r in found if r[0] == "C7")[-2] == 7 and "C-unknown" not in {r[0] for r in found}
+    assert len(found) == CLAIMS and next(r for r in found if r[0] == "C7")[-2] == 0 and "C-unknown" not in {r[0] for r in found}
