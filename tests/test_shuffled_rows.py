@@ -11,6 +11,7 @@ from claimscope import queries
 from claimscope.operators import cleaning
 from claimscope.params import DEFAULT
 from claimscope.plans import catalog, jobs
+from claimscope.sources import sinks
 from claimscope.sources.tables import load_tables
 from claimscope.streaming import arrivals
 
@@ -54,21 +55,25 @@ def no_small_tables(spark):
     spark.conf.set(setting, before)
 
 
-def shuffled_rows(df) -> int:
-    """Rows that all shuffles of a query wrote."""
+def shuffles(df) -> list:
+    """All shuffles of a query that has run."""
     df.collect()
 
-    def written(plan) -> int:
+    def found(plan) -> list:
         kind = plan.getClass().getSimpleName()
         if kind == "AdaptiveSparkPlanExec":
-            return written(plan.executedPlan())
+            return found(plan.executedPlan())
         if kind.endswith("QueryStageExec"):
-            return written(plan.plan())
-        own = plan.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+            return found(plan.plan())
         below = plan.children()
-        return own + sum(written(below.apply(i)) for i in range(below.size()))
+        return [plan] * (kind == "ShuffleExchangeExec") + [s for i in range(below.size()) for s in found(below.apply(i))]
+
+    return found(df._jdf.queryExecution().executedPlan())
+
 
-    return written(df._jdf.queryExecution().executedPlan())
+def shuffled_rows(df) -> int:
+    """Rows that all shuffles of a query wrote."""
+    return sum(s.metrics().apply("shuffleRecordsWritten").value() for s in shuffles(df))
 
 
 @pytest.mark.parametrize("name", QUERIES)
@@ -89,6 +94,18 @@ def test_claims_stored_for_metrics_are_not_shuffled(spark, folder, no_small_tabl
     assert 0 < sum(shuffled) < 1.5 * CLAIMS
 
 
+def test_partitioned_writes_do_not_sort(spark, tmp_path):
+    rows = spark.range(30).selectExpr("id", "2021 + id % 3 year")
+    spark.sql(f"CREATE TABLE by_year (id LONG, year LONG) USING parquet PARTITIONED BY (year) LOCATION '{tmp_path}/by_year'")
+    rows.createOrReplaceTempView("rows_by_year")
+    with sinks.unsorted_writes(spark):
+        plan = spark.sql("EXPLAIN INSERT INTO by_year SELECT * FROM rows_by_year").first()[0]
+    assert "InsertIntoHadoopFsRelationCommand" in plan and "Sort" not in plan
+    sinks.write_table(rows, f"{tmp_path}/written", partition_by=["year"])
+    assert sorted(map(tuple, spark.read.parquet(f"{tmp_path}/written").collect())) == sorted(map(tuple, rows.collect()))
+    assert spark.conf.get(sinks.OPEN_FILES_KEY, None) in (None, "0")
+
+
 def test_arrived_claims_are_not_shuffled(spark, folder, no_small_tables, tmp_path):
     claims = load_tables(spark, folder, ("claims",)).claims
     arrivals.with_counts(claims).withColumn(arrivals.ROW, F.monotonically_increasing_id()).write.parquet(str(tmp_path / "arrived"))
