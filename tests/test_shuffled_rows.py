@@ -94,6 +94,13 @@ def test_claims_stored_for_metrics_are_not_shuffled(spark, folder, no_small_tabl
     assert 0 < sum(shuffled) < 1.5 * CLAIMS
 
 
+def test_issue_detail_shuffles_no_amounts(spark, folder, no_small_tables):
+    # Coverage is looked up by member and month; the other columns of a claim stay where they lie.
+    moved = " ".join(s.output().mkString(" ") for s in shuffles(queries.issue_detail(spark, folder)))
+    assert "member_id" in moved and "claim_id" in moved
+    assert "allowed_amount" not in moved and "received_date" not in moved
+
+
 def test_partitioned_writes_do_not_sort(spark, tmp_path):
     rows = spark.range(30).selectExpr("id", "2021 + id % 3 year")
     spark.sql(f"CREATE TABLE by_year (id LONG, year LONG) USING parquet PARTITIONED BY (year) LOCATION '{tmp_path}/by_year'")
