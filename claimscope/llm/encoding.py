@@ -9,6 +9,7 @@ control characters or special-token strings go to the tokenizer whole.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -41,6 +42,12 @@ class PieceEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(ids, bounds): text i has ids[bounds[i]:bounds[i + 1]]; a null text has none."""
+        slices = list(self.encode_slices(texts))
+        bounds = np.concatenate([[0], np.cumsum(np.concatenate([*(n for _, n in slices), []]))]).astype(np.int64)
+        return (np.concatenate([ids for ids, _ in slices]) if slices else np.zeros(0, np.uint32)), bounds
+
+    def encode_slices(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """(ids, number of ids of each text) for one slice of the texts after another."""
         texts = pc.fill_null(texts, "").cast(pa.large_string())
         whole = pc.match_substring_regex(texts, WHOLE)
         for s in self.special:
@@ -48,16 +55,11 @@ class PieceEncoder:
         whole = whole.to_numpy(zero_copy_only=False)
         sizes = np.where(whole, 0, pc.binary_length(texts).to_numpy(zero_copy_only=False))
         cuts = np.searchsorted(np.cumsum(sizes), np.arange(SLICE_BYTES, sizes.sum() + SLICE_BYTES, SLICE_BYTES))
-        parts, counts = [], []
         at = 0
         for end in [*np.unique(cuts[cuts > 0]), len(texts)]:
             if end > at:
-                ids, n = self._slice(texts.slice(at, end - at), whole[at:end])
-                parts.append(ids)
-                counts.append(n)
+                yield self._slice(texts.slice(at, end - at), whole[at:end])
                 at = end
-        bounds = np.concatenate([[0], np.cumsum(np.concatenate([*counts, []]))]).astype(np.int64)
-        return (np.concatenate(parts) if parts else np.zeros(0, np.uint32)), bounds
 
     def _slice(self, texts: pa.Array, whole: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         direct = {int(i): np.array(e.ids, np.uint32) for i in np.flatnonzero(whole) for e in [self.tokenizer.encode(texts[int(i)].as_py(), add_special_tokens=False)]}
@@ -68,7 +70,7 @@ class PieceEncoder:
         lists = pc.split_pattern(plain, "\x00")
         first = lists.offsets.to_numpy()
         coded = lists.flatten().dictionary_encode()
-        slots = self._slots(coded.dictionary.to_pylist())[coded.indices.to_numpy()]
+        slots = self._slots(coded.dictionary.to_numpy(zero_copy_only=False).tolist())[coded.indices.to_numpy()]
         n = self.lengths[slots]
         ends = np.cumsum(n)
         source = np.repeat((self.starts[slots] - (ends - n)).astype(np.int32), n)
@@ -91,8 +93,8 @@ class PieceEncoder:
                 if p not in known:
                     self._add([p], np.array([*self._ids([p])[0], self.mark], np.uint32), one=True)
         if words:
-            texts = [MARK.join([*words[i : i + 500], ""]) for i in range(0, len(words), 500)]
-            self._add(words, np.concatenate([np.array(i, np.uint32) for i in self._ids(texts)]))
+            texts = (MARK.join([*words[i : i + 50], ""]) for i in range(0, len(words), 50))
+            self._add(words, np.concatenate([np.array(self._ids([t])[0], np.uint32) for t in texts]))  # one at a time: an encoding is far larger than its ids
         return np.fromiter(map(slot.__getitem__, pieces), np.int64, len(pieces))
 
     def _ids(self, texts: list[str]) -> list[list[int]]:

@@ -41,10 +41,12 @@ def write_shards(documents: DataFrame, folder: str, tokenizer: str, end_id: int,
         width = "<u2" if encoder.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
         keys, lengths, payload = [], [], []
         for batch in batches:
-            ids, bounds = encoder.encode(batch.column("text"))
-            payload.append(np.insert(ids, bounds[1:], end_id).astype(width).tobytes())
-            keys.append(batch.column("doc_id").to_numpy())
-            lengths.append(np.diff(bounds) + 1)
+            keys.append(batch.column("doc_id").to_numpy().astype("<i8"))  # a copy, so that the batch can go
+            for ids, n in encoder.encode_slices(batch.column("text")):
+                payload.append(np.insert(ids.astype(width), np.cumsum(n), end_id).tobytes())
+                lengths.append(n + 1)
+            del batch
+            pa.default_memory_pool().release_unused()
         if keys:
             lengths = np.concatenate(lengths)
             shard = b"".join([*payload, np.concatenate(keys).astype("<i8").tobytes(), lengths.astype("<i8").tobytes(), np.array([len(lengths), int(width[2])], "<i8").tobytes()])
