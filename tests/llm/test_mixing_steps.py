@@ -6,6 +6,7 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from claimscope.llm import mixing
@@ -54,3 +55,29 @@ def test_texts_side_by_side_score_as_each_alone():
     bounds = np.concatenate([[0], np.cumsum(sizes)])
     scores, *_ = mixer.read(leaves, bounds)
     assert scores.tolist() == pytest.approx([_plain_score(mixer, leaves[a:b]) for a, b in zip(bounds, bounds[1:], strict=False)], rel=1e-3)
+
+
+def test_words_that_follow_the_same_words_are_decided_once():
+    texts = pa.array(["red green blue " * 2000, "green red", "", None])
+    hashes = [words for _, words, _ in mixing.hashed_words(texts)]
+    words, counts = np.unique(np.concatenate(hashes), return_counts=True)
+    tree, decided = mixing.WordTree(words, counts, 0), []
+    decisions = tree.decisions
+    tree.decisions = lambda leaves: decided.append(len(leaves)) or decisions(leaves)
+    tally = mixing.tally_decisions([texts], tree)
+    assert sum(decided) < 40  # of 6,006 words
+
+    expected = np.zeros_like(tally)
+    for text in texts.to_pylist():
+        before = [-1, -1]
+        for leaf in tree.leaves(np.concatenate([words[:-1] for _, words, _ in mixing.hashed_words(pa.array([text], pa.string()))] + [_end()])).tolist():
+            _, nodes, turns = decisions(np.array([leaf]))
+            for kind in (0, 1):
+                np.add.at(expected, (mixing._slots(nodes, np.full(len(nodes), before[kind]), kind), turns), 1)
+            np.add.at(expected, (2 * mixing.SLOTS + nodes, turns), 1)
+            before = [leaf, before[0]]
+    assert (tally == expected).all()
+
+
+def _end():
+    return next(mixing.hashed_words(pa.array([""])))[1]
