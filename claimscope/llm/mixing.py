@@ -258,7 +258,7 @@ class Mixer:
             steps[: n * STEPS] += STEP_RATE * np.bincount(bucket, error, n * STEPS)
         chances -= 1 - turns
         logs = np.log(np.abs(chances, out=chances), out=chances)
-        scores = np.bincount(lane, np.add.reduceat(logs, starts[:-1]) if len(logs) else None, len(size))[np.argsort(longest)]
+        scores = np.bincount(lane, np.add.reduceat(logs, starts[:-1], dtype=float) if len(logs) else None, len(size))[np.argsort(longest)]
         if not counted:
             return scores, np.zeros(0), np.zeros(0)
         used, used_steps = np.bincount(cell, minlength=weights.shape[1]), np.bincount(buckets, minlength=len(steps))
